@@ -97,8 +97,9 @@ def active_changes(snapshots: DataFrame, quote: str = QUOTE_CURRENCY) -> DataFra
         "snapshot_id", "previous_id")
     pairs = active_pairs(snapshots, quote)
     now = pairs.join(steps.select("snapshot_id"), "snapshot_id").withColumn("now", F.lit(True))
-    before = pairs.join(steps, pairs["snapshot_id"] == steps["previous_id"]).select(
-        steps["snapshot_id"], pairs["product_id"], F.lit(True).alias("before"))
+    # Each snapshot's active set, relabelled as the "before" set of the next one.
+    before = pairs.select(F.col("snapshot_id").alias("previous_id"), "product_id").join(
+        steps, "previous_id").select("snapshot_id", "product_id", F.lit(True).alias("before"))
     both = now.join(before, ["snapshot_id", "product_id"], "full_outer")
     return both.where(F.col("now").isNull() | F.col("before").isNull()).select(
         "snapshot_id", "product_id",

@@ -11,6 +11,7 @@ from tickwise.operators.archive import dedup_candles
 from tickwise.operators.candles import ohlcv, with_window_hour
 from tickwise.operators.warehouse import merge_candles, reconcile
 from tickwise.plans.topic import typed_ticks
+from tickwise.schemas import CANDLE_COLUMNS
 from tickwise.sources.candle_tables import PARTITION_COLUMN, read_candle_table, write_candle_table
 from tickwise.sources.tables import read_candle_archive
 
@@ -41,7 +42,7 @@ def merged_candle_table(spark: SparkSession, root: str, table_path: str | None =
             "source", F.lit("archive"))
         write_candle_table(archive, path)
     upsert_candles(spark, path, ohlcv(typed_ticks(spark, root)))
-    return read_candle_table(spark, path)
+    return read_candle_table(spark, path).select(*CANDLE_COLUMNS, PARTITION_COLUMN, "source")
 
 
 def reconciled_candles(spark: SparkSession, root: str) -> DataFrame:
