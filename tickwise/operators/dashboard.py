@@ -33,16 +33,19 @@ def top_products(candles: DataFrame, column: str, k: int = 5) -> DataFrame:
 def hourly_leaderboards(candles: DataFrame, k: int = 5) -> DataFrame:
     """Top k products per window_hour for each metric of ``METRICS``.
 
-    Ranking is a window partitioned by (hour, metric), so each hour's board is
-    built in its own task; the input is one row per product and hour.
+    One aggregation gives every product's three hourly means; they are then
+    unpivoted to (hour, metric) rows and ranked by a window partitioned by
+    (hour, metric), so each board is built in its own task.
     """
-    boards = []
-    for metric, column in METRICS.items():
-        means = product_means(candles, column, ["window_hour"]).select(
-            "window_hour", F.lit(metric).alias("metric"), "product_id",
-            F.col(column).alias("value"))
-        boards.append(means)
-    stacked = boards[0].unionByName(boards[1]).unionByName(boards[2])
+    means = candles.groupBy("window_hour", "product_id").agg(
+        *[F.round(F.avg(column), 6).alias(metric) for metric, column in METRICS.items()])
+    stacked = means.select(
+        "window_hour", "product_id",
+        F.explode(F.array(*[
+            F.struct(F.lit(metric).alias("metric"), F.col(metric).alias("value"))
+            for metric in METRICS
+        ])).alias("m"),
+    ).select("window_hour", "m.metric", "product_id", "m.value")
     order = Window.partitionBy("window_hour", "metric").orderBy(
         F.col("value").desc_nulls_last(), F.col("product_id").asc())
     ranked = stacked.withColumn("rank", F.row_number().over(order).cast("int"))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.candles import with_window_hour
-from tickwise.operators.joins import bounded_broadcast
+from tickwise.functions.values import hour_label
 from tickwise.schemas import CANDLE_COLUMNS, CANDLE_VALUES
 
 KEY = ["product_id", "window_start"]
@@ -34,18 +33,16 @@ def reconcile(archive_rows: DataFrame, new: DataFrame) -> DataFrame:
     """Compare archive candles (all copies) with recomputed ones over the hours
     both cover. Status per key: archive_only, ticks_only, equal (some archive
     copy agrees in every value within 1e-9 relative, nulls matching) or
-    differ."""
-    a = with_window_hour(archive_rows.select(*CANDLE_COLUMNS))
-    n = with_window_hour(new.select(*CANDLE_COLUMNS))
-    common = a.select("window_hour").distinct().join(
-        n.select("window_hour").distinct(), "window_hour")
-    common = bounded_broadcast(common)
-    a = a.join(common, "window_hour", "left_semi").dropDuplicates()
-    n = n.join(common, "window_hour", "left_semi")
-    a = a.select(*KEY, *[F.col(c).alias(f"a_{c}") for c in ["window_end"] + CANDLE_VALUES],
-                 F.lit(True).alias("in_archive"))
-    n = n.select(*KEY, *[F.col(c).alias(f"n_{c}") for c in ["window_end"] + CANDLE_VALUES],
-                 F.lit(True).alias("in_ticks"))
+    differ.
+
+    Each input is read once: the two sides are joined on the candle key, and
+    the hours that both cover are found afterwards with a window per hour.
+    """
+    value_cols = ["window_end"] + CANDLE_VALUES
+    a = archive_rows.select(*CANDLE_COLUMNS).dropDuplicates().select(
+        *KEY, *[F.col(c).alias(f"a_{c}") for c in value_cols], F.lit(True).alias("in_archive"))
+    n = new.select(*KEY, *[F.col(c).alias(f"n_{c}") for c in value_cols],
+                   F.lit(True).alias("in_ticks"))
     joined = a.join(n, KEY, "full_outer")
     agree = F.col("a_window_end") == F.col("n_window_end")
     for c in CANDLE_VALUES:
@@ -58,8 +55,12 @@ def reconcile(archive_rows: DataFrame, new: DataFrame) -> DataFrame:
         F.max_by("a_price_close", "agree").alias("close_archive"),
         F.max("n_price_close").alias("close_ticks"),
     )
+    hour = Window.partitionBy(hour_label(F.col("window_start")))
+    shared = per_key.withColumn(
+        "_shared", F.max("has_archive").over(hour) & F.max("has_ticks").over(hour)
+    ).where("_shared")
     status = (F.when(~F.col("has_ticks"), F.lit("archive_only"))
               .when(~F.col("has_archive"), F.lit("ticks_only"))
               .when(F.col("equal"), F.lit("equal"))
               .otherwise(F.lit("differ")))
-    return per_key.select(*KEY, status.alias("status"), "close_archive", "close_ticks")
+    return shared.select(*KEY, status.alias("status"), "close_archive", "close_ticks")

@@ -22,7 +22,9 @@ def upsert_candles(spark: SparkSession, table_path: str, new: DataFrame) -> None
     merged hours are checkpointed first so the job never reads a folder it is
     overwriting. Running it again with the same candles changes nothing."""
     checkpoint_root(spark)
-    new = with_window_hour(new).withColumn("source", F.lit("ticks"))
+    # The new candles are materialised once; the hour list and the merge both
+    # read the saved copy instead of recomputing them from the topic.
+    new = with_window_hour(new).withColumn("source", F.lit("ticks")).checkpoint(eager=True)
     # Hour labels are few (one per hour of the backfill), so they are listed on
     # the driver and become a literal partition filter on the table scan.
     hours = [r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()]
