@@ -95,9 +95,11 @@ def decode_ticks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed records into typed ticks and quarantined records.
 
     Re-landed copies (equal ``record_id``) count once; equal values at other
-    offsets are separate records and stay separate ticks.
+    offsets are separate records and stay separate ticks. Copies are equal in
+    every column, so they are removed with a plain ``distinct`` on the columns
+    used, which Spark hash-aggregates instead of sorting the record text.
     """
-    parsed = parse_tick_values(records.dropDuplicates(["record_id"]))
+    parsed = parse_tick_values(records.select(*TOPIC_COLUMNS, "value").distinct())
     ticks = parsed.where(F.col("reason").isNull()).select(*TOPIC_COLUMNS, "_tick.*")
     ticks = with_spread(with_event_time(ticks)).select(*TICK_TABLE_COLUMNS)
     quarantine = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)

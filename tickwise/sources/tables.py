@@ -62,7 +62,11 @@ def read_candle_archive(spark: SparkSession, root: str) -> DataFrame:
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for tables whose rows with an equal key are copies.
 
-    The shuffle is on the landing id, which is unique per record, so no key
-    is hot whatever the data's skew.
+    Copies are equal in every column, so a plain ``distinct`` keeps one of
+    each; Spark hash-aggregates it map side instead of sorting long texts to
+    pick a first value per key. The shuffle hashes whole rows, which include
+    the unique landing id, so no partition is hot whatever the data's skew.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"no column {key!r} to tell copies apart")
+    return df.distinct()
