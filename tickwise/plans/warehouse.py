@@ -26,7 +26,7 @@ def upsert_candles(spark: SparkSession, table_path: str, new: DataFrame) -> None
     # read the saved copy instead of recomputing them from the topic.
     new = with_window_hour(new).withColumn("source", F.lit("ticks")).checkpoint(eager=True)
     # Hour labels are few (one per hour of the backfill), so they are listed on
-    # the driver and become a literal partition filter on the table scan.
+    # the Spark driver and become a literal partition filter on the table scan.
     hours = [r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()]
     existing = read_candle_table(spark, table_path).where(F.col(PARTITION_COLUMN).isin(hours))
     merged = merge_candles(existing.select(*new.columns), new).checkpoint(eager=True)
