@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, data_dir
-from tickwise.plans import archive, catalog, reports, sql, topic
+from tickwise.plans import archive, catalog, feed, reports, sql, topic
 
 CASES = {
     "decoded_ticks": (topic.typed_ticks, sql.DECODED_TICKS_SQL),
@@ -32,6 +32,14 @@ CASES = {
     "active_counts": (catalog.active_product_count, sql.ACTIVE_COUNTS_SQL),
     "active_changes": (catalog.active_product_changes, sql.ACTIVE_CHANGES_SQL),
     "silent_products": (catalog.silent_products, sql.SILENT_PRODUCTS_SQL),
+    "feed_classes": (feed.message_classes, sql.FEED_CLASSES_SQL),
+    "feed_ticks": (feed.ingested_ticks, sql.FEED_TICKS_SQL),
+    "feed_flatten": (feed.flattened_tickers, sql.FEED_FLATTEN_SQL),
+    "dead_letter_summary": (feed.dead_letter_summary, sql.DEAD_LETTER_SUMMARY_SQL),
+    "bad_tickers": (feed.bad_tickers_by_product, sql.BAD_TICKERS_SQL),
+    "unsubscribed": (feed.unsubscribed_ticks, sql.UNSUBSCRIBED_SQL),
+    "feed_hourly": (feed.hourly_counts, sql.FEED_HOURLY_SQL),
+    "feed_candles": (feed.feed_candles, sql.FEED_CANDLES_SQL),
 }
 
 

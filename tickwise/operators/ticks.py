@@ -91,21 +91,43 @@ def with_spread(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("spread", F.col("best_ask") - F.col("best_bid"))
 
 
-def decode_ticks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed records into typed ticks and quarantined records.
-
-    Re-landed copies (equal ``record_id``) count once; equal values at other
-    offsets are separate records and stay separate ticks. Copies are equal in
-    every column, so they are removed with a plain ``distinct`` on the columns
-    used, which Spark hash-aggregates instead of sorting the record text.
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer
+    splits than that (a file with one row group is one task), so the
+    CPU-heavy parse that follows runs in parallel. Inputs already split
+    finely, as any large table is, pass through without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Landed records with their typed tick (``_tick``) and ``reason``,
+    parsed where they are read, before any shuffle."""
+    return parse_tick_values(spread_thin_scan(records.select(*TOPIC_COLUMNS, "value")))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ticks, quarantined records) of parsed records, re-landed copies once.
+
+    Copies are equal in every column, so ticks are made distinct on their
+    typed columns, which are far smaller than the record text, and
+    quarantined records on theirs. Equal values at other offsets are separate
+    records and stay separate ticks.
     """
-    parsed = parse_tick_values(records.select(*TOPIC_COLUMNS, "value").distinct())
-    ticks = parsed.where(F.col("reason").isNull()).select(*TOPIC_COLUMNS, "_tick.*")
+    ticks = parsed.where(F.col("reason").isNull()).select(*TOPIC_COLUMNS, "_tick.*").distinct()
     ticks = with_spread(with_event_time(ticks)).select(*TICK_TABLE_COLUMNS)
-    quarantine = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    quarantine = (parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+                  .distinct())
     return ticks, quarantine
 
 
+def decode_ticks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split landed records into typed ticks and quarantined records."""
+    return split_parsed(parse_records(records))
+
+
 def tick_table(records: DataFrame) -> DataFrame:
     """Typed ticks with event time and spread, one row per decoded record."""
     return decode_ticks(records)[0]

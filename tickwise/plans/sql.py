@@ -279,3 +279,179 @@ SELECT coalesce(c.product_id, t.product_id) AS product_id,
   coalesce(t.n, 0) AS ticks
 FROM current_active c FULL OUTER JOIN t ON c.product_id = t.product_id
 WHERE c.product_id IS NULL OR t.product_id IS NULL"""
+
+# Feed messages (re-landed copies once), each ticker of the parsed ticker
+# messages in document order with its parsed values and check result, and
+# each message's verdict.
+_FEED_NUMBERS = {"price": "price", "volume_24_h": "volume_24h", "low_24_h": "low_24h",
+                 "high_24_h": "high_24h", "price_percent_chg_24_h": "price_per_chg_24h",
+                 "best_ask": "best_ask", "best_bid": "best_bid"}
+_POSITIVE = ["price", "volume_24h", "low_24h", "high_24h", "best_ask", "best_bid"]
+_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+_ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:(\d{2})(\.(\d+))?)?(Z|([+-])(\d{2}):(\d{2}))?$"
+
+
+def _feed_number(key: str) -> str:
+    text = f"json_extract_string(tk, '$.{key}')"
+    kind = f"json_type(tk, '$.{key}')"
+    value = f"try_cast(trim({text}, ' \t\n\r') AS DOUBLE)"
+    accepted = (f"({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR "
+                f"({kind} = 'VARCHAR' AND regexp_full_match({text}, '{_DECIMAL}')))")
+    return f"CASE WHEN {accepted} AND isfinite({value}) THEN {value} END"
+
+
+FEED_TICKERS_CTE = f"""
+msgs AS (
+  SELECT DISTINCT msg_id, conn_id, received_at AT TIME ZONE 'UTC' AS received_at, raw
+  FROM feed_messages
+),
+parsed AS (
+  SELECT *,
+    coalesce(json_valid(raw), false) AND left(ltrim(raw), 1) = '{{' AS is_object
+  FROM msgs
+),
+objects AS (SELECT *, CASE WHEN is_object THEN raw END AS doc FROM parsed),
+typed AS (
+  SELECT *,
+    coalesce(json_extract_string(doc, '$.channel') = 'ticker', false) AS ticker_msg,
+    json_extract_string(doc, '$.timestamp') AS ts_text
+  FROM objects
+),
+timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_text, '{_ISO}') THEN
+      epoch_ms(try_strptime(regexp_extract(ts_text, '{_ISO}', 1) || ':' ||
+                            coalesce(nullif(regexp_extract(ts_text, '{_ISO}', 3), ''), '00'),
+                            '%Y-%m-%dT%H:%M:%S'))
+      + coalesce(try_cast(rpad(left(regexp_extract(ts_text, '{_ISO}', 5), 3), 3, '0') AS BIGINT), 0)
+      - CASE regexp_extract(ts_text, '{_ISO}', 7) WHEN '+' THEN 1 WHEN '-' THEN -1 ELSE 0 END
+        * (coalesce(try_cast(regexp_extract(ts_text, '{_ISO}', 8) AS BIGINT), 0) * 3600000
+           + coalesce(try_cast(regexp_extract(ts_text, '{_ISO}', 9) AS BIGINT), 0) * 60000)
+    END AS timestamp
+  FROM typed
+),
+events AS (
+  SELECT m.msg_id, m.ts_text, m.timestamp, e.ei, e.ev
+  FROM (SELECT * FROM timed WHERE ticker_msg) m,
+       LATERAL (SELECT unnest(json_extract(m.doc, '$.events[*]')) AS ev,
+                       generate_subscripts(json_extract(m.doc, '$.events[*]'), 1) AS ei) e
+  WHERE json_type(m.doc, '$.events') = 'ARRAY'
+),
+tickers AS (
+  SELECT e.msg_id, e.ts_text, e.timestamp, e.ei, t.ti, json_extract_string(e.ev, '$.type') AS type, t.tk
+  FROM events e, LATERAL (SELECT unnest(json_extract(e.ev, '$.tickers[*]')) AS tk,
+                                 generate_subscripts(json_extract(e.ev, '$.tickers[*]'), 1) AS ti) t
+  WHERE json_type(e.ev, '$.tickers') = 'ARRAY'
+),
+values_ AS (
+  SELECT msg_id, ts_text, timestamp,
+    (row_number() OVER (PARTITION BY msg_id ORDER BY ei, ti) - 1)::INTEGER AS position,
+    type, json_extract_string(tk, '$.product_id') AS product_id,
+    {', '.join(f"json_extract_string(tk, '$.{k}') AS raw_{v}" for k, v in _FEED_NUMBERS.items())},
+    {', '.join(f"{_feed_number(k)} AS {v}" for k, v in _FEED_NUMBERS.items())}
+  FROM tickers
+),
+checked AS (
+  SELECT *,
+    CASE
+      WHEN ts_text IS NULL OR type IS NULL OR product_id IS NULL
+        OR {' OR '.join(f'raw_{v} IS NULL' for v in _FEED_NUMBERS.values())} THEN 'missing_field'
+      WHEN timestamp IS NULL THEN 'bad_timestamp'
+      WHEN type NOT IN ('snapshot', 'update') THEN 'bad_type'
+      WHEN {' OR '.join(f'{v} IS NULL' for v in _FEED_NUMBERS.values())} THEN 'bad_number'
+      WHEN {' OR '.join(f'{v} <= 0' for v in _POSITIVE)} THEN 'non_positive'
+    END AS code
+  FROM values_
+),
+first_failure AS (
+  SELECT DISTINCT ON (msg_id) msg_id, code, product_id AS failed_product
+  FROM checked WHERE code IS NOT NULL ORDER BY msg_id, position
+),
+counts AS (SELECT msg_id, count(*) AS n FROM checked GROUP BY msg_id),
+classes AS (
+  SELECT m.msg_id, m.received_at,
+    CASE WHEN NOT m.is_object THEN 'rejected' WHEN NOT m.ticker_msg THEN 'ignored'
+         WHEN f.code IS NOT NULL THEN 'rejected' ELSE 'accepted' END AS outcome,
+    CASE WHEN NOT m.is_object THEN 'malformed_json' WHEN m.ticker_msg THEN f.code END AS error_code,
+    f.failed_product,
+    CASE WHEN m.ticker_msg THEN coalesce(c.n, 0) ELSE 0 END::INTEGER AS tickers
+  FROM timed m LEFT JOIN first_failure f USING (msg_id) LEFT JOIN counts c USING (msg_id)
+),
+intervals AS (
+  SELECT snapshot_id, fetched_at AT TIME ZONE 'UTC' AS valid_from,
+    lead(fetched_at AT TIME ZONE 'UTC') OVER (ORDER BY fetched_at, snapshot_id) AS valid_to
+  FROM catalog_snapshots WHERE json_type(body, '$.products') = 'ARRAY'
+),
+accepted_ticks AS (
+  SELECT k.*, m.received_at, i.snapshot_id AS catalog_id
+  FROM checked k JOIN classes m USING (msg_id)
+  LEFT JOIN intervals i ON m.received_at >= i.valid_from
+                       AND (i.valid_to IS NULL OR m.received_at < i.valid_to)
+  WHERE m.outcome = 'accepted'
+),
+delivered AS (
+  SELECT t.* FROM accepted_ticks t
+  WHERE EXISTS (SELECT 1 FROM active a WHERE a.snapshot_id = t.catalog_id AND a.product_id = t.product_id)
+),
+dropped AS (
+  SELECT t.* FROM accepted_ticks t
+  WHERE NOT EXISTS (SELECT 1 FROM active a WHERE a.snapshot_id = t.catalog_id AND a.product_id = t.product_id)
+)"""
+
+_TICK_COLUMNS = ("msg_id, position, timestamp, type, product_id, price, volume_24h, low_24h, "
+                 "high_24h, price_per_chg_24h, best_ask, best_bid")
+
+FEED_CLASSES_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE}
+SELECT msg_id, outcome, error_code, tickers FROM classes"""
+
+FEED_TICKS_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE}
+SELECT {_TICK_COLUMNS} FROM delivered"""
+
+FEED_FLATTEN_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE}
+SELECT msg_id, position, ts_text, type, product_id, price, volume_24h, low_24h, high_24h,
+  price_per_chg_24h, best_ask, best_bid FROM checked"""
+
+DEAD_LETTER_SUMMARY_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE},
+h AS (SELECT strftime(received_at, '%Y-%m-%d-%H') AS hour, outcome, error_code FROM classes),
+landed AS (SELECT hour, count(*) AS n FROM h GROUP BY hour)
+SELECT h.hour, h.error_code, count(*) AS messages, count(*) / any_value(landed.n) AS share
+FROM h JOIN landed USING (hour) WHERE h.outcome = 'rejected' GROUP BY h.hour, h.error_code"""
+
+BAD_TICKERS_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE}
+SELECT failed_product AS product_id, error_code, count(DISTINCT msg_id) AS messages
+FROM classes WHERE outcome = 'rejected' AND error_code <> 'malformed_json'
+GROUP BY ALL"""
+
+UNSUBSCRIBED_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE}
+SELECT product_id, count(*) AS ticks, min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM dropped GROUP BY product_id"""
+
+FEED_HOURLY_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE},
+h AS (
+  SELECT strftime(received_at, '%Y-%m-%d-%H') AS hour, count(*) AS messages,
+    count(*) FILTER (WHERE outcome = 'accepted') AS accepted,
+    count(*) FILTER (WHERE outcome = 'ignored') AS ignored,
+    count(*) FILTER (WHERE outcome = 'rejected') AS rejected,
+    coalesce(sum(tickers) FILTER (WHERE outcome = 'accepted'), 0)::BIGINT AS tickers
+  FROM classes GROUP BY 1
+),
+d AS (SELECT strftime(received_at, '%Y-%m-%d-%H') AS hour, count(*) AS ticks FROM delivered GROUP BY 1)
+SELECT h.hour, messages, accepted, ignored, rejected, tickers, coalesce(d.ticks, 0) AS ticks
+FROM h LEFT JOIN d USING (hour)"""
+
+FEED_CANDLES_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE},
+agg AS (
+  SELECT product_id, timestamp - timestamp % 60000 AS ws,
+    first(price ORDER BY timestamp, msg_id, position) AS price_open,
+    first(price ORDER BY timestamp DESC, msg_id DESC, position DESC) AS price_close,
+    max(price) AS price_high, min(price) AS price_low, avg(price) AS avg_price,
+    avg(volume_24h) AS avg_volume, avg(best_ask - best_bid) AS avg_spread,
+    max(high_24h) AS high_24h, min(low_24h) AS low_24h
+  FROM delivered GROUP BY product_id, ws
+)
+SELECT product_id, make_timestamp(ws * 1000) AS window_start,
+  make_timestamp((ws + 60000) * 1000) AS window_end, price_open, price_close, price_high,
+  price_low, avg_price, avg_volume, avg_spread,
+  CASE WHEN high_24h <> low_24h THEN (avg_price - low_24h) / (high_24h - low_24h) END AS ind_vlty,
+  high_24h, low_24h
+FROM agg"""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from tickwise.config import work_dir
 from tickwise.operators.candles import ohlcv, with_window_hour
-from tickwise.operators.ticks import decode_ticks
+from tickwise.operators.ticks import decode_ticks, parse_records, split_parsed
 from tickwise.sources.candle_tables import read_candle_table, write_candle_table
 from tickwise.sources.tables import read_tick_records
 
@@ -32,9 +33,16 @@ def backfill_candles(spark: SparkSession, root: str, table_path: str | None = No
     records go to a quarantine table beside it. Returns the written table.
     """
     target = table_path or work_dir(spark, "candles")
-    ticks, quarantine = decode_ticks(read_tick_records(spark, root))
-    quarantine.write.mode("overwrite").parquet(f"{target}_quarantine")
-    write_candle_table(with_window_hour(ohlcv(ticks)), target)
+    # Both outputs come from one parse: the parsed records are kept (in memory
+    # or on local disk, rebuilt from the scan if an executor is lost) while
+    # the two writes run, then released.
+    parsed = parse_records(read_tick_records(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ticks, quarantine = split_parsed(parsed)
+        quarantine.write.mode("overwrite").parquet(f"{target}_quarantine")
+        write_candle_table(with_window_hour(ohlcv(ticks)), target)
+    finally:
+        parsed.unpersist()
     return read_candle_table(spark, target)
 
 
