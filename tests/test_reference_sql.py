@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, data_dir
-from tickwise.plans import archive, catalog, feed, reports, sql, topic
+from tickwise.plans import archive, catalog, feed, reports, sql, topic, warehouse
 
 CASES = {
     "decoded_ticks": (topic.typed_ticks, sql.DECODED_TICKS_SQL),
@@ -40,6 +40,8 @@ CASES = {
     "unsubscribed": (feed.unsubscribed_ticks, sql.UNSUBSCRIBED_SQL),
     "feed_hourly": (feed.hourly_counts, sql.FEED_HOURLY_SQL),
     "feed_candles": (feed.feed_candles, sql.FEED_CANDLES_SQL),
+    "merged_candles": (warehouse.merged_candle_table, sql.MERGED_CANDLES_SQL),
+    "reconciled_candles": (warehouse.reconciled_candles, sql.RECONCILED_CANDLES_SQL),
 }
 
 

@@ -52,7 +52,9 @@ def reconcile(archive_rows: DataFrame, new: DataFrame) -> DataFrame:
         F.max(F.col("in_archive").isNotNull()).alias("has_archive"),
         F.max(F.col("in_ticks").isNotNull()).alias("has_ticks"),
         F.max("agree").alias("equal"),
-        F.max_by("a_price_close", "agree").alias("close_archive"),
+        # The agreeing copy's close; else that of the copy with the lowest
+        # open, the copy the de-duplicated archive keeps.
+        F.max_by("a_price_close", F.struct("agree", -F.col("a_price_open"))).alias("close_archive"),
         F.max("n_price_close").alias("close_ticks"),
     )
     hour = Window.partitionBy(hour_label(F.col("window_start")))

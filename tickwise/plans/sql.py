@@ -455,3 +455,50 @@ SELECT product_id, make_timestamp(ws * 1000) AS window_start,
   CASE WHEN high_24h <> low_24h THEN (avg_price - low_24h) / (high_24h - low_24h) END AS ind_vlty,
   high_24h, low_24h
 FROM agg"""
+
+# Recomputed candles merged into the de-duplicated archive.
+MERGED_CANDLES_SQL = f"""WITH n AS ({MINUTE_CANDLES_SQL}), {DISTINCT_ARCHIVE_CTE}
+SELECT *, 'ticks' AS source FROM n
+UNION ALL
+SELECT d.*, strftime(d.window_start, '%Y-%m-%d-%H') AS window_hour, 'archive' AS source
+FROM dedup d
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.product_id = d.product_id AND n.window_start = d.window_start)"""
+
+
+def _near(a: str, b: str) -> str:
+    return (f"(({a} IS NULL AND {b} IS NULL) OR "
+            f"coalesce(abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})), false))")
+
+
+_CANDLE_VALUES = ["price_open", "price_close", "price_high", "price_low", "avg_price",
+                  "avg_volume", "avg_spread", "ind_vlty", "high_24h", "low_24h"]
+
+# Archive candles (every distinct copy) against recomputed ones, over the hours
+# both cover.
+RECONCILED_CANDLES_SQL = f"""WITH n AS ({MINUTE_CANDLES_SQL}),
+a AS (
+  SELECT DISTINCT product_id, window_start AT TIME ZONE 'UTC' AS window_start,
+    window_end AT TIME ZONE 'UTC' AS window_end, {', '.join(_CANDLE_VALUES)}
+  FROM candle_archive
+),
+shared AS (
+  SELECT strftime(window_start, '%Y-%m-%d-%H') AS h FROM a
+  INTERSECT SELECT window_hour FROM n
+),
+aa AS (SELECT * FROM a WHERE strftime(window_start, '%Y-%m-%d-%H') IN (SELECT h FROM shared)),
+nn AS (SELECT * FROM n WHERE window_hour IN (SELECT h FROM shared)),
+j AS (
+  SELECT coalesce(aa.product_id, nn.product_id) AS product_id,
+    coalesce(aa.window_start, nn.window_start) AS window_start,
+    aa.product_id IS NOT NULL AS in_archive, nn.product_id IS NOT NULL AS in_ticks,
+    coalesce(aa.window_end = nn.window_end
+             AND {' AND '.join(_near(f'aa.{c}', f'nn.{c}') for c in _CANDLE_VALUES)}, false) AS agree,
+    aa.price_open AS a_open, aa.price_close AS a_close, nn.price_close AS n_close
+  FROM aa FULL OUTER JOIN nn ON aa.product_id = nn.product_id AND aa.window_start = nn.window_start
+)
+SELECT product_id, window_start,
+  CASE WHEN NOT bool_or(in_ticks) THEN 'archive_only' WHEN NOT bool_or(in_archive) THEN 'ticks_only'
+       WHEN bool_or(agree) THEN 'equal' ELSE 'differ' END AS status,
+  first(a_close ORDER BY agree DESC, a_open ASC) FILTER (WHERE in_archive) AS close_archive,
+  max(n_close) AS close_ticks
+FROM j GROUP BY product_id, window_start"""
