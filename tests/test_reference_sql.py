@@ -34,6 +34,7 @@ CASES = {
     "silent_products": (catalog.silent_products, sql.SILENT_PRODUCTS_SQL),
     "feed_classes": (feed.message_classes, sql.FEED_CLASSES_SQL),
     "feed_ticks": (feed.ingested_ticks, sql.FEED_TICKS_SQL),
+    "ingest_job": (feed.run_ingest, sql.FEED_TICKS_SQL),
     "feed_flatten": (feed.flattened_tickers, sql.FEED_FLATTEN_SQL),
     "dead_letter_summary": (feed.dead_letter_summary, sql.DEAD_LETTER_SUMMARY_SQL),
     "bad_tickers": (feed.bad_tickers_by_product, sql.BAD_TICKERS_SQL),

@@ -125,3 +125,17 @@ def subscription_split(ticks: DataFrame, snapshots: DataFrame, time_col: str,
     kept = placed.join(pairs, ["catalog_id", "product_id"], "left_semi")
     dropped = placed.join(pairs, ["catalog_id", "product_id"], "left_anti")
     return kept.drop("catalog_id"), dropped.drop("catalog_id")
+
+
+def with_subscription(rows: DataFrame, snapshots: DataFrame, time_col: str,
+                      quote: str = QUOTE_CURRENCY) -> DataFrame:
+    """Add ``subscribed``: whether the row's product is active in the
+    catalogue in force at ``time_col`` (false when none is in force or the
+    product is null)."""
+    placed = with_catalog_in_force(rows, snapshots, time_col)
+    pairs = bounded_broadcast(active_pairs(snapshots, quote).select(
+        F.col("snapshot_id").alias("catalog_id"), "product_id",
+        F.lit(True).alias("_active")))
+    joined = placed.join(pairs, ["catalog_id", "product_id"], "left")
+    return joined.withColumn("subscribed", F.coalesce(F.col("_active"), F.lit(False))).drop(
+        "_active", "catalog_id")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tickwise.config import work_dir
 from tickwise.functions.values import hour_label
@@ -11,6 +12,7 @@ from tickwise.operators import catalog, feed
 from tickwise.operators.candles import ohlcv
 from tickwise.operators.ticks import with_event_time, with_spread
 from tickwise.operators.wire import encode_ticks
+from tickwise.schemas import TICK_SCHEMA
 from tickwise.sources.tables import distinct_by, read_catalog_snapshots, read_feed_messages
 
 
@@ -40,12 +42,20 @@ def run_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     JSON topic records and rejected messages as dead letters, each to its own
     output. Returns the typed ticks that were delivered."""
     target = out_dir or work_dir(spark, "ingest")
-    classified = classified_messages(spark, root)
-    kept, _ = ingest_split(classified, read_catalog_snapshots(spark, root))
-    ticks = kept.select(*feed.TICK_OUTPUT)
-    encode_ticks(ticks).write.mode("overwrite").parquet(f"{target}/ticks")
-    feed.dead_letters(classified).write.mode("overwrite").parquet(f"{target}/dead_letters")
-    return ticks
+    # Both outputs come from one validation pass, kept (in memory or on local
+    # disk, rebuilt from the scan if an executor is lost) while they are
+    # written; each output is its own write and commits on its own.
+    classified = classified_messages(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept, _ = ingest_split(classified, read_catalog_snapshots(spark, root))
+        encode_ticks(kept.select(*feed.TICK_OUTPUT)).write.mode("overwrite").parquet(
+            f"{target}/ticks")
+        feed.dead_letters(classified).write.mode("overwrite").parquet(f"{target}/dead_letters")
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(f"{target}/ticks").select(
+        "msg_id", "position", F.from_json("value", TICK_SCHEMA).alias("t")
+    ).select("msg_id", "position", "t.*")
 
 
 def dead_letter_records(spark: SparkSession, root: str) -> DataFrame:
@@ -61,10 +71,12 @@ def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
     distinct messages of that hour."""
     classified = classified_messages(spark, root).select(
         hour_label(F.col("received_at")).alias("hour"), "outcome", "error_code")
-    per_code = classified.where(F.col("outcome") == "rejected").groupBy("hour", "error_code").agg(
+    # One aggregation by hour and verdict; the hour's total is a window sum
+    # over its few verdict rows.
+    counts = classified.groupBy("hour", "outcome", "error_code").agg(
         F.count(F.lit(1)).alias("messages"))
-    per_hour = classified.groupBy("hour").agg(F.count(F.lit(1)).alias("landed"))
-    return per_code.join(per_hour, "hour").select(
+    landed = F.sum("messages").over(Window.partitionBy("hour"))
+    return counts.withColumn("landed", landed).where(F.col("outcome") == "rejected").select(
         "hour", "error_code", "messages", (F.col("messages") / F.col("landed")).alias("share"))
 
 
@@ -88,23 +100,31 @@ def unsubscribed_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per landing hour: messages by verdict, tickers accepted, ticks delivered."""
-    classified = classified_messages(spark, root)
-    hour = hour_label(F.col("received_at")).alias("hour")
-    per_hour = classified.groupBy(hour).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("outcome") == "accepted").alias("accepted"),
-        F.count_if(F.col("outcome") == "ignored").alias("ignored"),
-        F.count_if(F.col("outcome") == "rejected").alias("rejected"),
-        F.sum(F.when(F.col("outcome") == "accepted", F.col("tickers")).otherwise(0))
+    """Per landing hour: messages by verdict, tickers accepted, ticks delivered.
+
+    One pass: each message becomes one row per ticker (or one row if it has
+    none), each ticker row of an accepted message learns whether the
+    catalogue in force subscribes to it, and a single aggregation per hour
+    counts messages on their first row and delivered ticks on every row.
+    """
+    classified = classified_messages(spark, root).drop("raw")
+    rows = classified.select(
+        "msg_id", "received_at", "outcome", "tickers",
+        F.posexplode_outer(F.when(F.col("outcome") == "accepted", F.col("checked")))
+        .alias("position", "_t"),
+    ).select("msg_id", "received_at", "outcome", "tickers", "position",
+             F.col("_t.product_id").alias("product_id"))
+    flagged = catalog.with_subscription(rows, read_catalog_snapshots(spark, root), "received_at")
+    first = F.coalesce(F.col("position"), F.lit(0)) == 0
+    return flagged.groupBy(hour_label(F.col("received_at")).alias("hour")).agg(
+        F.count_if(first).alias("messages"),
+        F.count_if(first & (F.col("outcome") == "accepted")).alias("accepted"),
+        F.count_if(first & (F.col("outcome") == "ignored")).alias("ignored"),
+        F.count_if(first & (F.col("outcome") == "rejected")).alias("rejected"),
+        F.sum(F.when(first & (F.col("outcome") == "accepted"), F.col("tickers")).otherwise(0))
         .cast("bigint").alias("tickers"),
+        F.count_if(F.col("position").isNotNull() & F.col("subscribed")).alias("ticks"),
     )
-    kept, _ = ingest_split(classified, read_catalog_snapshots(spark, root))
-    delivered = kept.groupBy(hour_label(F.col("received_at")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("ticks"))
-    return per_hour.join(delivered, "hour", "left").select(
-        "hour", "messages", "accepted", "ignored", "rejected", "tickers",
-        F.coalesce("ticks", F.lit(0)).cast("bigint").alias("ticks"))
 
 
 def encoded_ticks(spark: SparkSession, root: str) -> DataFrame:
