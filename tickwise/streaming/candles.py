@@ -135,13 +135,24 @@ def start_candle_stream(records: DataFrame, paths: CandleStreamPaths,
     return candle_query, quarantine_query
 
 
+def batch_progress(query: StreamingQuery) -> list[dict]:
+    """Per recent micro-batch: id, input rows, watermark after the batch and
+    rows the watermark dropped as late (summed over stateful operators)."""
+    out = []
+    for progress in query.recentProgress:
+        ops = progress.get("stateOperators", []) if isinstance(progress, dict) else []
+        out.append({
+            "batch_id": progress.get("batchId"),
+            "input_rows": progress.get("numInputRows"),
+            "watermark": (progress.get("eventTime") or {}).get("watermark"),
+            "dropped_late": sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in ops),
+        })
+    return out
+
+
 def dropped_late_rows(query: StreamingQuery) -> int:
     """Rows the watermark dropped, summed over the query's recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+    return sum(p["dropped_late"] for p in batch_progress(query))
 
 
 def final_watermark(query: StreamingQuery):
