@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import catalog, feed
 from tickwise.operators.candles import ohlcv
-from tickwise.operators.ticks import decode_ticks
+from tickwise.operators.ticks import decode_ticks, fail_on_bad_record
 from tickwise.operators.wire import candle_records, tick_metrics
 from tickwise.schemas import CATALOG_BODY_SCHEMA, FEED_MESSAGE_SCHEMA, TICK_RECORD_SCHEMA
 
@@ -216,3 +216,20 @@ def test_catalogue_rule(spark):
     assert latest == []
     entries = catalog.catalog_entries(snapshots)
     assert entries.count() == 7 and CATALOG_BODY_SCHEMA is not None
+
+
+def test_strict_mode_fails_on_first_bad_record(spark):
+    good = _record(*GOLDEN_TICKS[0])
+    bad = (99, 0, 99, BASE, None, '{"timestamp": 1, "type": "upd')
+    assert fail_on_bad_record(_records(spark, [good])).count() == 1
+    with pytest.raises(Exception, match="undecodable tick record 99"):
+        fail_on_bad_record(_records(spark, [good, bad])).collect()
+
+
+def test_candle_table_rejects_missing_values(spark, tmp_path):
+    from tickwise.sources.candle_tables import write_candle_table
+
+    ticks, _ = decode_ticks(_records(spark, [_record(*GOLDEN_TICKS[0])]))
+    broken = ohlcv(ticks).withColumn("avg_price", F.lit(None).cast("double"))
+    with pytest.raises(Exception, match="avg_price is null"):
+        write_candle_table(broken, str(tmp_path / "candles"))

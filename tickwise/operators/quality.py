@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.values import hour_label
-from tickwise.operators.joins import bounded_broadcast
 
 ARRIVAL = ("broker_time", "topic_partition", "partition_offset")
 WATERMARK_DELAY_MS = 5_000
@@ -90,7 +89,10 @@ def with_prior_max_timestamp(ticks: DataFrame, arrival: Sequence[str] = ARRIVAL,
     inside = Window.partitionBy("_block").orderBy(*arrival).rowsBetween(
         Window.unboundedPreceding, -1)
     running = blocked.withColumn("_inside", F.max("timestamp").over(inside))
-    joined = running.join(bounded_broadcast(before_block), "_block", "left")
+    # The running side is already hash-partitioned by block, so only the
+    # small block table moves; adaptive execution broadcasts it instead when
+    # its measured size is small. Counting it first would recompute the ticks.
+    joined = running.join(before_block, "_block", "left")
     return joined.withColumn(
         "prior_max", F.greatest(F.col("_before_block"), F.col("_inside"))
     ).drop("_block", "_inside", "_before_block")
@@ -130,7 +132,9 @@ def redeliveries(records: DataFrame) -> DataFrame:
         "record_id", "broker_time", "value", F.xxhash64("value").alias("_h"))
     repeated_hashes = valued.groupBy("_h").agg(
         F.count_distinct("record_id").alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = valued.join(bounded_broadcast(repeated_hashes), "_h", "left_semi")
+    # Repeated hashes are few; adaptive execution broadcasts them when their
+    # measured size allows, without a separate counting pass over the topic.
+    candidates = valued.join(repeated_hashes, "_h", "left_semi")
     distinct_records = candidates.dropDuplicates(["record_id"])
     return distinct_records.groupBy("value").agg(
         F.count(F.lit(1)).alias("records"),

@@ -35,6 +35,7 @@ from tickwise.operators.ticks import (
     with_spread,
 )
 from tickwise.schemas import CANDLE_COLUMNS, TICK_RECORD_SCHEMA
+from tickwise.sources.candle_tables import require_present
 
 WATERMARK_DELAY = "5 seconds"
 WINDOW = "1 minute"
@@ -118,7 +119,7 @@ def start_candle_stream(records: DataFrame, paths: CandleStreamPaths,
     """Start the candle sink and the quarantine sink, each with its own
     checkpoint. Returns (candle query, quarantine query)."""
     ticks, quarantine = decode_stream(records)
-    candles = windowed_candles(ticks, delay, window)
+    candles = require_present(windowed_candles(ticks, delay, window))
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(
