@@ -8,6 +8,8 @@ from tickwise.plans import archive, catalog, feed, reports, sql, topic, warehous
 CASES = {
     "decoded_ticks": (topic.typed_ticks, sql.DECODED_TICKS_SQL),
     "quarantined_records": (topic.quarantined_records, sql.QUARANTINED_RECORDS_SQL),
+    "written_ticks": (topic.written_ticks, sql.DECODED_TICKS_SQL),
+    "written_quarantine": (topic.written_quarantine, sql.QUARANTINED_RECORDS_SQL),
     "minute_candles": (topic.backfill_candles, sql.MINUTE_CANDLES_SQL),
     "five_minute_candles": (topic.five_minute_candles, sql.FIVE_MINUTE_CANDLES_SQL),
     "hourly_candles": (topic.hourly_candles, sql.HOURLY_CANDLES_SQL),

@@ -12,6 +12,31 @@ from tickwise.sources.candle_tables import read_candle_table, write_candle_table
 from tickwise.sources.tables import read_tick_records
 
 
+def publish_tick_tables(spark: SparkSession, root: str, path: str | None = None) -> str:
+    """Decode the whole topic once and write the typed tick table and, beside
+    it, the quarantine of records that do not decode. Returns the folder that
+    holds ``ticks`` and ``quarantine``."""
+    target = path or work_dir(spark, "tick_tables")
+    parsed = parse_records(read_tick_records(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ticks, quarantine = split_parsed(parsed)
+        ticks.write.mode("overwrite").parquet(f"{target}/ticks")
+        quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    finally:
+        parsed.unpersist()
+    return target
+
+
+def written_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """The typed tick table, as written by ``publish_tick_tables``."""
+    return spark.read.parquet(f"{publish_tick_tables(spark, root)}/ticks")
+
+
+def written_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine written beside the tick table."""
+    return spark.read.parquet(f"{publish_tick_tables(spark, root)}/quarantine")
+
+
 def typed_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Every decodable record of the tick topic as a typed tick."""
     return decode_ticks(read_tick_records(spark, root))[0]

@@ -23,8 +23,11 @@ from tickwise.operators import catalog, feed
 from tickwise.operators.wire import topic_records
 from tickwise.schemas import FEED_MESSAGE_SCHEMA
 
-# How far landing clocks may disagree before an id is forgotten.
-COPY_HORIZON = "10 minutes"
+# How long ids are remembered, in landing time. A copy landing later than this
+# after the newest message is treated as late and dropped, and so would a new
+# message whose landing time trails the newest by more than this; landing
+# time follows the order in which messages are read, so neither happens.
+COPY_HORIZON = "1 hour"
 
 
 def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
