@@ -91,14 +91,19 @@ def with_spread(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("spread", F.col("best_ask") - F.col("best_bid"))
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer
-    splits than that (a file with one row group is one task), so the
-    CPU-heavy parse that follows runs in parallel. Inputs already split
-    finely, as any large table is, pass through without a shuffle."""
+def spread_thin_scan(df: DataFrame, key: str = "record_id") -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan has fewer splits
+    than that (a file with one row group is one task), so the CPU-heavy parse
+    that follows runs in parallel. Inputs already split finely, as any large
+    table is, pass through without a shuffle.
+
+    The spread hashes ``key`` rather than dealing rows round-robin: no local
+    sort is needed to make retries deterministic, and copies of a record land
+    together, so removing them afterwards needs no second shuffle.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 
