@@ -14,7 +14,7 @@ from tickwise.operators import catalog, feed
 from tickwise.operators.candles import ohlcv
 from tickwise.operators.ticks import decode_ticks, fail_on_bad_record
 from tickwise.operators.wire import candle_records, tick_metrics
-from tickwise.schemas import CATALOG_BODY_SCHEMA, FEED_MESSAGE_SCHEMA, TICK_RECORD_SCHEMA
+from tickwise.schemas import FEED_MESSAGE_SCHEMA, TICK_RECORD_SCHEMA
 
 BASE_MS = 1767225600000  # 2026-01-01T00:00:00Z
 BASE = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -215,7 +215,8 @@ def test_catalogue_rule(spark):
     latest = catalog.current_active_products(snapshots).collect()
     assert latest == []
     entries = catalog.catalog_entries(snapshots)
-    assert entries.count() == 7 and CATALOG_BODY_SCHEMA is not None
+    assert entries.count() == 7
+    assert sorted(r.entry_pos for r in entries.where("snapshot_id = 1").collect()) == list(range(7))
 
 
 def test_strict_mode_fails_on_first_bad_record(spark):
