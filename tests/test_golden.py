@@ -234,3 +234,17 @@ def test_candle_table_rejects_missing_values(spark, tmp_path):
     broken = ohlcv(ticks).withColumn("avg_price", F.lit(None).cast("double"))
     with pytest.raises(Exception, match="avg_price is null"):
         write_candle_table(broken, str(tmp_path / "candles"))
+
+
+def test_catalogue_files(spark, tmp_path):
+    from tickwise.sources.tables import read_catalog_files
+
+    # Two made-up saved responses, pretty-printed over many lines.
+    (tmp_path / "a.json").write_text(json.dumps({"products": [
+        {"product_id": "AAA-USD", "quote_currency_id": "USD", "status": "online"},
+        {"product_id": "BBB-USD", "quote_currency_id": "USD", "status": "offline"}]}, indent=2))
+    (tmp_path / "b.json").write_text(json.dumps({"num_products": 0}, indent=2))
+    snapshots = read_catalog_files(spark, str(tmp_path))
+    assert snapshots.count() == 2
+    counts = sorted((r.active, r.listed) for r in catalog.active_counts(snapshots).collect())
+    assert counts == [(0, 0), (1, 2)]

@@ -52,6 +52,20 @@ def read_catalog_snapshots(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """Catalogue responses saved as files, one JSON response per file and
+    often spread over many lines, in the shape of ``read_catalog_snapshots``:
+    the file's modification time is the fetch time and a hash of its path
+    the snapshot id."""
+    prepare_session(spark)
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    return files.select(F.xxhash64("file_path").alias("snapshot_id"), "fetched_at", "body")
+
+
 def read_candle_archive(spark: SparkSession, root: str) -> DataFrame:
     """One-minute candles already in the warehouse, duplicates included."""
     from tickwise.schemas import CANDLE_COLUMNS

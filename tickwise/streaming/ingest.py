@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.config import prepare_session
@@ -39,6 +40,23 @@ def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return reader.parquet(path)
 
 
+def read_message_topic(spark: SparkSession, servers: str, topic: str,
+                       starting_offsets: str = "latest") -> DataFrame:
+    """Feed messages from a Kafka-compatible topic, in the landed shape:
+    partition and offset make the message id, the broker time its landing
+    time. Needs the Spark Kafka connector on the classpath."""
+    prepare_session(spark)
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select(
+        # Partition and offset name a message; packed into one id.
+        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        F.col("partition").cast("bigint").alias("conn_id"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("raw"),
+    )
+
+
 def ingest_stream(messages: DataFrame, snapshots: DataFrame,
                   horizon: str = COPY_HORIZON) -> tuple[DataFrame, DataFrame]:
     """(ticks, dead letters) of a message stream."""
