@@ -64,3 +64,19 @@ def test_flatten_casts_without_validating(spark):
             assert v is None or math.isfinite(v)
     classes = {r.msg_id: r.outcome for r in feed.message_classes(spark, root).collect()}
     assert {classes[r.msg_id] for r in rows} >= {"accepted", "rejected"}
+
+
+def test_catalog_in_force_same_without_broadcast(spark):
+    """The day-bucketed join used for large catalogues gives the broadcast result."""
+    from pyspark.sql import functions as F
+
+    from tickwise.operators import catalog as cat
+
+    root = data_dir("odd")
+    classified = feed.classified_messages(spark, root).select("msg_id", "received_at")
+    snapshots = read_catalog_snapshots(spark, root)
+    small = cat.with_catalog_in_force(classified, snapshots, "received_at")
+    large = cat.with_catalog_in_force(classified, snapshots, "received_at", max_intervals=0)
+    assert small.count() == large.count() == classified.count()
+    assert small.exceptAll(large.select(*small.columns)).count() == 0
+    assert small.where(F.col("catalog_id").isNotNull()).count() > 0

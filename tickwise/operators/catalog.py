@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.joins import bounded_broadcast, interval_join
+from tickwise.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, interval_join
 from tickwise.schemas import CATALOG_BODY_SCHEMA
 
 QUOTE_CURRENCY = "USD"
@@ -106,12 +106,14 @@ def active_changes(snapshots: DataFrame, quote: str = QUOTE_CURRENCY) -> DataFra
         F.when(F.col("now"), F.lit("activated")).otherwise(F.lit("deactivated")).alias("change"))
 
 
-def with_catalog_in_force(rows: DataFrame, snapshots: DataFrame, time_col: str) -> DataFrame:
+def with_catalog_in_force(rows: DataFrame, snapshots: DataFrame, time_col: str,
+                          max_intervals: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``catalog_id``: the latest snapshot with a products list fetched at
     or before ``time_col``, null when there is none."""
     intervals = validity_intervals(snapshots).select(
         F.col("snapshot_id").alias("catalog_id"), "valid_from", "valid_to")
-    return interval_join(rows, intervals, time_col).drop("valid_from", "valid_to")
+    return interval_join(rows, intervals, time_col, max_rows=max_intervals).drop(
+        "valid_from", "valid_to")
 
 
 def subscription_split(ticks: DataFrame, snapshots: DataFrame, time_col: str,

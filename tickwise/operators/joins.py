@@ -23,25 +23,30 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 def interval_join(left: DataFrame, intervals: DataFrame, time_col: str,
                   start_col: str = "valid_from", end_col: str = "valid_to",
-                  how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Attach to each left row the interval with ``start <= time < end``.
-
-    A null end means the interval is open. Intervals must not overlap. When the
-    interval table is small it is broadcast and probed per row; otherwise both
-    sides meet on the UTC day, each interval being listed under every day it
-    covers (open intervals up to the last day of ``left``), so the join is an
-    equi-join on day plus a range check.
+                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Left-join each row to the interval with ``start <= time < end``.
+
+    A null end means the interval is open; intervals must not overlap, so at
+    most one is open and each row meets at most one interval. When the
+    interval table is small it is broadcast and probed per row. Otherwise
+    closed intervals are listed under every UTC day they cover and meet the
+    rows in an equi-join on day plus a range check; the rows they leave
+    unmatched are then checked against the open interval, a single broadcast
+    row.
     """
     t = F.col(time_col)
-    inside: Column = (t >= F.col(start_col)) & (F.col(end_col).isNull() | (t < F.col(end_col)))
+    start, end = F.col(start_col), F.col(end_col)
     if intervals.limit(max_rows + 1).count() <= max_rows:
-        return left.join(F.broadcast(intervals), inside, how)
-    last_day = left.agg(F.max(F.to_date(t)).alias("d")).first()["d"]
-    days = F.sequence(
-        F.to_date(F.col(start_col)),
-        F.coalesce(F.date_sub(F.to_date(F.col(end_col)), 0), F.lit(last_day)),
-    )
-    by_day = intervals.withColumn("_day", F.explode(days))
-    joined = left.withColumn("_day", F.to_date(t)).join(
-        by_day, (F.col("_day") == by_day["_day"]) & inside, how)
-    return joined.drop("_day")
+        inside = (t >= start) & (end.isNull() | (t < end))
+        return left.join(F.broadcast(intervals), inside, "left")
+    payload = intervals.columns
+    closed = intervals.where(end.isNotNull()).withColumn(
+        "_day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+    keyed = left.withColumn("_day", F.to_date(t))
+    matched = keyed.join(closed, (keyed["_day"] == closed["_day"]) & (t >= start) & (t < end),
+                         "left").drop("_day")
+    found = matched.where(F.col(start_col).isNotNull())
+    rest = matched.where(F.col(start_col).isNull()).drop(*payload)
+    open_interval = F.broadcast(intervals.where(end.isNull()))
+    late = rest.join(open_interval, t >= F.col(start_col), "left")
+    return found.unionByName(late)
