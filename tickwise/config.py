@@ -38,8 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     private folder is made. Either way the SparkContext is pointed at it so
     that ``DataFrame.checkpoint`` writes there.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) use the setting only.
+        if not root:
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set") from None
+        return root.rstrip("/")
+    root = root or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     current = sc.getCheckpointDir()
     if not root and current:
         return current.rstrip("/")

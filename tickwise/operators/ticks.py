@@ -101,8 +101,13 @@ def spread_thin_scan(df: DataFrame, key: str = "record_id") -> DataFrame:
     sort is needed to make retries deterministic, and copies of a record land
     together, so removing them afterwards needs no second shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) leave the layout as is.
+        return df
+    if splits < cores:
         return df.repartition(cores, key)
     return df
 

@@ -79,12 +79,18 @@ def decode_stream(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_spread(with_event_time(ticks)), quarantine
 
 
-def windowed_candles(ticks: DataFrame, delay: str = WATERMARK_DELAY, window: str = WINDOW) -> DataFrame:
-    """Append-mode candles of a tick stream (or table) under a watermark."""
+def windowed_candles(ticks: DataFrame, delay: str = WATERMARK_DELAY, window: str = WINDOW,
+                     drop_copies: bool = True) -> DataFrame:
+    """Append-mode candles of a tick stream (or table) under a watermark.
+
+    ``drop_copies`` removes re-landed copies of a record, as a landing folder
+    may hold; a topic read directly has none, and the state can be skipped.
+    """
     order = F.struct("timestamp", *ARRIVAL_ORDER)
     keyed = (ticks.withWatermark("event_time", delay)
-             .withColumn("w", F.window("event_time", window))
-             .dropDuplicates(["record_id", "w"]))
+             .withColumn("w", F.window("event_time", window)))
+    if drop_copies:
+        keyed = keyed.dropDuplicates(["record_id", "w"])
     candles = keyed.groupBy("product_id", "w").agg(
         F.min_by("price", order).alias("price_open"),
         F.max_by("price", order).alias("price_close"),
@@ -115,11 +121,12 @@ class CandleStreamPaths:
 
 def start_candle_stream(records: DataFrame, paths: CandleStreamPaths,
                         available_now: bool = True, delay: str = WATERMARK_DELAY,
-                        window: str = WINDOW) -> tuple[StreamingQuery, StreamingQuery]:
+                        window: str = WINDOW,
+                        drop_copies: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the candle sink and the quarantine sink, each with its own
     checkpoint. Returns (candle query, quarantine query)."""
     ticks, quarantine = decode_stream(records)
-    candles = require_present(windowed_candles(ticks, delay, window))
+    candles = require_present(windowed_candles(ticks, delay, window, drop_copies))
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(
