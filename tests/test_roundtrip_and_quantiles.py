@@ -83,3 +83,15 @@ def test_latency_quantiles_within_rank_error(spark):
         assert r.n == len(values)
         for q, got in ((0.5, r.p50), (0.99, r.p99), (0.999, r.p999)):
             assert _rank_ok(values, q, got, 0.001), (r.hour, q)
+
+
+def test_reports_from_a_written_tick_table(spark, tmp_path):
+    """Reports over a tick table decoded once equal reports that decode the topic."""
+    root = data_dir("sf0.01")
+    folder = topic.publish_tick_tables(spark, root, str(tmp_path / "tables"))
+    table = spark.read.parquet(f"{folder}/ticks")
+    for job in (reports.quote_anomalies, reports.ingest_latency, reports.product_summary,
+                reports.late_ticks, reports.coverage_by_hour):
+        own = job(spark, root)
+        shared = job(spark, root, ticks=table)
+        assert own.exceptAll(shared).count() == 0 and shared.exceptAll(own).count() == 0, job

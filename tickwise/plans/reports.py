@@ -1,4 +1,9 @@
-"""Reports over the tick topic: quality, timeliness and leaderboards."""
+"""Reports over the tick topic: quality, timeliness and leaderboards.
+
+Each report decodes the topic itself unless it is given ``ticks``: a tick
+table decoded once, such as the one ``topic.publish_tick_tables`` writes, so
+a pipeline running many reports parses the topic only once.
+"""
 
 from __future__ import annotations
 
@@ -11,47 +16,51 @@ from tickwise.plans.topic import typed_ticks
 from tickwise.sources.tables import read_tick_records
 
 
-def quote_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quote_anomalies(typed_ticks(spark, root))
+def _ticks(spark: SparkSession, root: str, ticks: DataFrame | None) -> DataFrame:
+    return ticks if ticks is not None else typed_ticks(spark, root)
+
+
+def quote_anomalies(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    return quality.quote_anomalies(_ticks(spark, root, ticks))
 
 
-def ingest_latency(spark: SparkSession, root: str) -> DataFrame:
-    return quality.latency_by_hour(typed_ticks(spark, root))
+def ingest_latency(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    return quality.latency_by_hour(_ticks(spark, root, ticks))
 
 
-def latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return quality.latency_quantiles(typed_ticks(spark, root))
+def latency_quantiles(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    return quality.latency_quantiles(_ticks(spark, root, ticks))
 
 
-def spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return quality.spread_quantiles(typed_ticks(spark, root))
+def spread_quantiles(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    return quality.spread_quantiles(_ticks(spark, root, ticks))
 
 
-def late_ticks(spark: SparkSession, root: str) -> DataFrame:
-    return quality.late_tick_report(typed_ticks(spark, root))
+def late_ticks(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    return quality.late_tick_report(_ticks(spark, root, ticks))
 
 
 def repeated_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.redeliveries(read_tick_records(spark, root))
 
 
-def product_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.product_summary(typed_ticks(spark, root))
+def product_summary(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    return quality.product_summary(_ticks(spark, root, ticks))
 
 
-def coverage_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return quality.hourly_coverage(typed_ticks(spark, root))
+def coverage_by_hour(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    return quality.hourly_coverage(_ticks(spark, root, ticks))
 
 
-def hourly_leaderboards(spark: SparkSession, root: str) -> DataFrame:
-    candles = with_window_hour(ohlcv(typed_ticks(spark, root)))
+def hourly_leaderboards(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    candles = with_window_hour(ohlcv(_ticks(spark, root, ticks)))
     return dashboard.hourly_leaderboards(candles)
 
 
-def candle_json(spark: SparkSession, root: str) -> DataFrame:
-    return candle_records(ohlcv(typed_ticks(spark, root)))
+def candle_json(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    return candle_records(ohlcv(_ticks(spark, root, ticks)))
 
 
-def per_tick_metrics(spark: SparkSession, root: str) -> DataFrame:
+def per_tick_metrics(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
     """The legacy per-tick table rebuilt from every decoded tick."""
-    return tick_metrics(typed_ticks(spark, root))
+    return tick_metrics(_ticks(spark, root, ticks))
