@@ -158,6 +158,16 @@ def batch_progress(query: StreamingQuery) -> list[dict]:
     return out
 
 
+def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """The per-batch progress of a query as a DataFrame (one row per batch:
+    batch_id, input_rows, watermark, dropped_late)."""
+    return spark.createDataFrame(
+        batch_progress(query),
+        "batch_id bigint, input_rows bigint, watermark string, dropped_late bigint",
+    ).select("batch_id", "input_rows", F.to_timestamp("watermark").alias("watermark"),
+             "dropped_late")
+
+
 def dropped_late_rows(query: StreamingQuery) -> int:
     """Rows the watermark dropped, summed over the query's recent progress."""
     return sum(p["dropped_late"] for p in batch_progress(query))
