@@ -114,8 +114,16 @@ def spread_thin_scan(df: DataFrame, key: str = "record_id") -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Landed records with their typed tick (``_tick``) and ``reason``,
-    parsed where they are read, before any shuffle."""
-    return parse_tick_values(spread_thin_scan(records.select(*TOPIC_COLUMNS, "value")))
+    parsed where they are read, before any shuffle.
+
+    The record text is kept only where the record does not decode, since only
+    the quarantine needs it; anything that persists or moves the parsed rows
+    then carries typed values and the few bad texts, not every text.
+    """
+    parsed = parse_tick_values(spread_thin_scan(records.select(*TOPIC_COLUMNS, "value")))
+    return parsed.select(
+        *TOPIC_COLUMNS, "_tick", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
