@@ -18,30 +18,41 @@ def distinct_archive_candles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of the archive: rows, distinct candles, candles stored twice or more, and those
+    whose copies disagree.
+    """
     return archive.duplicate_report(read_candle_archive(spark, root))
 
 
 def archive_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The archive's distinct minute candles rolled up into hourly candles per product."""
     return archive.hourly_rollup(distinct_archive_candles(spark, root))
 
 
 def top_spread(spark: SparkSession, root: str) -> DataFrame:
+    """The five products with the highest mean bid-ask spread over the archive."""
     return dashboard.top_products(distinct_archive_candles(spark, root), "avg_spread")
 
 
 def top_price(spark: SparkSession, root: str) -> DataFrame:
+    """The five products with the highest mean price over the archive."""
     return dashboard.top_products(distinct_archive_candles(spark, root), "avg_price")
 
 
 def top_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """The five products with the highest mean volatility indicator over the archive."""
     return dashboard.top_products(distinct_archive_candles(spark, root), "ind_vlty")
 
 
 def price_spread_volatility_series(spark: SparkSession, root: str) -> DataFrame:
+    """Mean price, spread and volatility of each distinct archive candle, for time-series
+    charts.
+    """
     return dashboard.metric_series(distinct_archive_candles(spark, root))
 
 
 def open_high_low_close_series(spark: SparkSession, root: str) -> DataFrame:
+    """Open, high, low and close of each distinct archive candle, for OHLC charts."""
     return dashboard.ohlc_series(distinct_archive_candles(spark, root))
 
 

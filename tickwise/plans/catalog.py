@@ -11,6 +11,7 @@ from tickwise.sources.tables import read_catalog_snapshots
 
 
 def catalog_products(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved catalogue response unnested to one row per listed product entry."""
     return catalog.catalog_entries(read_catalog_snapshots(spark, root))
 
 
@@ -20,10 +21,12 @@ def active_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_product_count(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved catalogue snapshot: distinct active USD products and distinct listed products."""
     return catalog.active_counts(read_catalog_snapshots(spark, root))
 
 
 def active_product_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Products entering or leaving the active set between consecutive catalogue snapshots."""
     return catalog.active_changes(read_catalog_snapshots(spark, root))
 
 

@@ -22,6 +22,7 @@ def classified_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict of every distinct landed message: outcome, error code and ticker count."""
     return classified_messages(spark, root).select("msg_id", "outcome", "error_code", "tickers")
 
 
@@ -59,10 +60,16 @@ def run_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 
 
 def dead_letter_records(spark: SparkSession, root: str) -> DataFrame:
+    """One dead letter per rejected message: its text as landed, code, readable error and
+    processing time.
+    """
     return feed.dead_letters(classified_messages(spark, root))
 
 
 def flattened_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticker of every parsed ticker message, values cast but not validated, for
+    inspecting the feed.
+    """
     return feed.flatten_tickers(classified_messages(spark, root))
 
 

@@ -21,43 +21,63 @@ def _ticks(spark: SparkSession, root: str, ticks: DataFrame | None) -> DataFrame
 
 
 def quote_anomalies(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per product: ticks with crossed quotes, prices outside the 24-hour range and flat ranges."""
     return quality.quote_anomalies(_ticks(spark, root, ticks))
 
 
 def ingest_latency(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per broker hour: delay from event time to broker storage, mean, maximum and counts over
+    5 s and 60 s.
+    """
     return quality.latency_by_hour(_ticks(spark, root, ticks))
 
 
 def latency_quantiles(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per broker hour: approximate median, 99th and 99.9th percentile of the storage delay."""
     return quality.latency_quantiles(_ticks(spark, root, ticks))
 
 
 def spread_quantiles(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per product: approximate median, 90th and 99th percentile of the bid-ask spread."""
     return quality.spread_quantiles(_ticks(spark, root, ticks))
 
 
 def late_ticks(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per product: ticks a 5-second watermark would treat as late, and how far behind the
+    latest was.
+    """
     return quality.late_tick_report(_ticks(spark, root, ticks))
 
 
 def repeated_values(spark: SparkSession, root: str) -> DataFrame:
+    """Tick values the producer stored more than once at different offsets, with their copies
+    and times.
+    """
     return quality.redeliveries(read_tick_records(spark, root))
 
 
 def product_summary(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Whole-span summary per product: ticks, first and last time and price, extremes, mean
+    spread, minutes.
+    """
     return quality.product_summary(_ticks(spark, root, ticks))
 
 
 def coverage_by_hour(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per product and hour: minutes with a candle, ticks, and minutes built from a single tick."""
     return quality.hourly_coverage(_ticks(spark, root, ticks))
 
 
 def hourly_leaderboards(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per hour: the top five products by mean spread, price and volatility of their minute
+    candles.
+    """
     candles = with_window_hour(ohlcv(_ticks(spark, root, ticks)))
     return dashboard.hourly_leaderboards(candles)
 
 
 def candle_json(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Minute candles as JSON insert records for an external warehouse."""
     return candle_records(ohlcv(_ticks(spark, root, ticks)))
 
 

@@ -72,6 +72,7 @@ def backfill_candles(spark: SparkSession, root: str, table_path: str | None = No
 
 
 def five_minute_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute candles from the ticks, with the rules of the one-minute candles."""
     return minute_candles(spark, root, "5 minutes")
 
 

@@ -48,4 +48,5 @@ def merged_candle_table(spark: SparkSession, root: str, table_path: str | None =
 
 
 def reconciled_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Archive candles against candles recomputed from the topic, over the hours both cover."""
     return reconcile(read_candle_archive(spark, root), ohlcv(typed_ticks(spark, root)))
