@@ -32,7 +32,10 @@ _GRAMS_IN_PASSAGE = DEPTH - _GRAM + 1
 #: Stands for a missing document id and comes before all others.
 NO_ID = -(2**63)
 
-RUNS = "key bigint, text_sum bigint, start bigint, passages bigint, gram bigint, content bigint"
+#: ``place`` is the offset in the text, and below it a checksum of the text.
+RUNS = "key bigint, place bigint, passages bigint, gram bigint, content bigint"
+PASSAGES = "key bigint, place bigint, gram bigint, content bigint"
+_SUM_BITS = 32
 
 
 def _refine(buckets: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -86,9 +89,8 @@ def _emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = []
             for key, text in zip(batch.column("key").to_pylist(), byte_texts(batch, "text"), strict=True):
                 if len(text) >= DEPTH:
-                    found = passage_runs(text)
-                    size = len(found[0])
-                    parts.append((np.full(size, key), np.full(size, zlib.crc32(text)), *found))
+                    starts, *found = passage_runs(text)
+                    parts.append((np.full(len(starts), key), starts << _SUM_BITS | zlib.crc32(text), *found))
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)], names=names)
 
@@ -101,21 +103,22 @@ def _emit_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             parts = []
             for key, text, runs in rows:
                 text_sum = zlib.crc32(text)
-                own = [x for x in runs if x["text_sum"] == text_sum]
+                own = [(x["place"] >> _SUM_BITS, x["passages"], x["gram"]) for x in runs if x["place"] % 2**_SUM_BITS == text_sum]
                 if own:
                     passages = bucket_identifiers(text)[1].view(np.int64)
-                    at = np.concatenate([np.arange(x["start"], x["start"] + x["passages"]) for x in own])
-                    grams = np.repeat([x["gram"] for x in own], [x["passages"] for x in own])
-                    parts.append((np.full(len(at), key), np.full(len(at), text_sum), at, grams, passages[at]))
+                    at = np.concatenate([np.arange(start, start + size) for start, size, _ in own])
+                    grams = np.repeat([gram for *_, gram in own], [size for _, size, _ in own])
+                    parts.append((np.full(len(at), key), at << _SUM_BITS | text_sum, grams, passages[at]))
             if parts:
                 arrays = [pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["key", "text_sum", "start", "gram", "content"])
+                yield pa.RecordBatch.from_arrays(arrays, names=["key", "place", "gram", "content"])
 
 
 def _cut(text: bytes, spans: list[dict[str, int]] | None) -> tuple[int, int, int, bytes]:
     """Size, bytes removed, runs removed, and what is left."""
     text_sum = zlib.crc32(text) if spans else 0
-    own = sorted((x["start"], x["start"] + x["passages"] - 1 + DEPTH) for x in spans or () if x["text_sum"] == text_sum)
+    places = [(x["place"] >> _SUM_BITS, x["passages"]) for x in spans or () if x["place"] % 2**_SUM_BITS == text_sum]
+    own = sorted((start, start + passages - 1 + DEPTH) for start, passages in places)
     kept, at, removed, count, until = [], 0, 0, 0, -1
     for start, end in own:
         if start > until:
@@ -155,7 +158,7 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", column: str = "
         F.coalesce(F.col(key).cast("bigint"), F.lit(NO_ID)).alias("key"),
         F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text"),
     )
-    place = ["key", "start", "text_sum"]
+    place = ["key", "place"]
     order = Window.partitionBy("gram").orderBy("content", *place)
 
     def repeats(rows: DataFrame) -> DataFrame:
@@ -172,13 +175,13 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", column: str = "
     # Runs that share a gram but not all their bytes: compare their passages one by one.
     firsts = runs.where(~F.col("copy"))
     partial = firsts.groupBy("gram").agg(F.count("*").alias("contents")).where("contents > 1").select("gram")
-    run = F.struct("text_sum", "start", "passages", "gram")
+    run = F.struct("place", "passages", "gram")
     open_runs = firsts.join(partial, "gram").groupBy("key").agg(F.collect_list(run).alias("runs"))
-    passages = texts.join(open_runs, "key").mapInArrow(_emit_passages, "key bigint, text_sum bigint, start bigint, gram bigint, content bigint")
+    passages = texts.join(open_runs, "key").mapInArrow(_emit_passages, PASSAGES)
     single = Window.partitionBy("gram", "content").orderBy(*place)
     copies = passages.withColumn("nth", F.rank().over(single)).where("nth > 1").withColumn("passages", F.lit(1).cast("bigint"))
 
-    span = F.struct("text_sum", "start", "passages")
+    span = F.struct("place", "passages")
     spans = (
         runs.where("copy").select("key", span.alias("span"))
         .unionAll(copies.select("key", span.alias("span")))
