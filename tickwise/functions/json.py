@@ -1,7 +1,7 @@
 """Strict JSON parsing on Spark's variant type.
 
-``try_parse_json`` accepts only standard JSON (double quotes, no trailing text,
-no ``NaN`` tokens) and keeps each value's JSON type, which the lenient
+``try_parse_json`` accepts only standard JSON (double quotes, no ``NaN`` tokens)
+but ignores text after the first value, which ``parse_strict`` refuses. It keeps each value's JSON type, which the lenient
 ``from_json`` reader loses. The helpers below test those types without leaving
 the JVM.
 """
@@ -19,8 +19,17 @@ _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_strict(text: Column) -> Column:
-    """Variant of ``text`` when it is standard JSON, else null."""
-    return F.try_parse_json(text)
+    """Variant of ``text`` when all of it is one standard JSON value, else null.
+
+    The text is parsed as the first element of an array whose second element is
+    the text's hash. That element is found in its place only if the text holds
+    exactly one value and nothing after it.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.transform(F.array(pair), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "bigint") == mark, F.variant_get(v, "$[0]", "variant")))
+    return whole[0]
 
 
 def non_finite_tokens_as_null(text: Column) -> Column:
@@ -37,8 +46,8 @@ def non_finite_tokens_as_null(text: Column) -> Column:
 
 
 def is_object_text(text: Column) -> Column:
-    """True when the first non-blank character opens a JSON object."""
-    return F.ltrim(text).startswith("{")
+    """True when the first character after JSON white space opens an object."""
+    return text.rlike(r"^[ \t\r\n]*\{")
 
 
 def field(doc: Column, name: str) -> Column:
@@ -62,11 +71,13 @@ def is_number_kind(k: Column) -> Column:
 
 
 def as_double(value: Column) -> Column:
-    return F.variant_get(value, "$", "double")
+    """The value as a double, null where it has none."""
+    return F.try_variant_get(value, "$", "double")
 
 
 def as_long(value: Column) -> Column:
-    return F.variant_get(value, "$", "bigint")
+    """The value as a long, null where it has none."""
+    return F.try_variant_get(value, "$", "bigint")
 
 
 def as_text(value: Column) -> Column:

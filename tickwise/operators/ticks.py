@@ -37,6 +37,10 @@ def _all(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
 
+# Epoch milliseconds that Spark can hold as a timestamp, which counts microseconds.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def parse_tick_values(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the ten typed tick columns as ``_tick`` and ``reason`` (null when
     the value decodes).
@@ -59,8 +63,9 @@ def parse_tick_values(records: DataFrame, value_col: str = "value") -> DataFrame
     expected = F.array(*[F.lit(k) for k in sorted(TICK_KEYS)])
     keys = F.col("_keys")
     keys_ok = (F.size(keys) == len(TICK_KEYS)) & (F.array_sort(keys) == expected)
+    millis = J.as_long(F.col("_v_timestamp"))
     types_ok = _all(
-        [J.is_integer_kind(kinds["timestamp"]), kinds["type"] == "STRING",
+        [J.is_integer_kind(kinds["timestamp"]), millis.between(-MAX_MILLIS, MAX_MILLIS), kinds["type"] == "STRING",
          kinds["product_id"] == "STRING"]
         + [J.is_number_kind(kinds[n]) & is_finite(F.col(f"_d_{n}")) for n in TICK_NUMBERS]
     )

@@ -5,10 +5,7 @@ outputs are separate streaming queries with their own checkpoints, so each
 commits independently and a restart resumes each from its own offsets.
 
 Re-landed copies share every column, the landing time included, so they are
-removed with state keyed by (msg_id, received_at) under a watermark on the
-landing time. Landing time only rises with arrival, so the watermark never
-holds back or drops a new message; it only lets Spark forget old ids. The
-subscription filter is a stream-static join with the catalogue.
+removed with state keyed by msg_id.
 """
 
 from __future__ import annotations
@@ -24,12 +21,6 @@ from tickwise.operators import catalog, feed
 from tickwise.operators.wire import topic_records
 from tickwise.schemas import FEED_MESSAGE_SCHEMA
 
-# How long ids are remembered, in landing time. A copy landing later than this
-# after the newest message is treated as late and dropped, and so would a new
-# message whose landing time trails the newest by more than this; landing
-# time follows the order in which messages are read, so neither happens.
-COPY_HORIZON = "1 hour"
-
 
 def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Feed messages landed as Parquet files, read as a stream."""
@@ -57,11 +48,14 @@ def read_message_topic(spark: SparkSession, servers: str, topic: str,
     )
 
 
-def ingest_stream(messages: DataFrame, snapshots: DataFrame,
-                  horizon: str = COPY_HORIZON) -> tuple[DataFrame, DataFrame]:
-    """(ticks, dead letters) of a message stream."""
-    distinct = (messages.withWatermark("received_at", horizon)
-                .dropDuplicates(["msg_id", "received_at"]))
+def ingest_stream(messages: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ticks, dead letters) of a message stream.
+
+    Re-landed copies are removed by message id. No watermark drops a message,
+    whatever its landing time, so the state holds every id seen; Spark's
+    RocksDB state store keeps it on disk.
+    """
+    distinct = messages.dropDuplicates(["msg_id"])
     classified = feed.classify_messages(distinct)
     kept, _ = catalog.subscription_split(feed.accepted_tickers(classified), snapshots,
                                          "received_at")

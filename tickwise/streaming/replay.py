@@ -4,9 +4,9 @@ offset into the per-tick metrics table.
 Each decoded tick becomes one appended row (time cut to the second, rounded
 spread, daily range and range position). The checkpoint records the offsets
 already read, so a restart continues where the last committed batch ended and
-repeats no row. Re-landed copies of a record share its broker time; state keyed
-by (record_id, broker_time) under a watermark on broker time removes them,
-and since broker time only rises with arrival it never holds back a new record.
+repeats no row. Re-landed copies of a record are removed by its id, however far
+apart they land. No watermark drops a record, so the state holds every id seen;
+run such streams with Spark's RocksDB state store, which keeps it on disk.
 """
 
 from __future__ import annotations
@@ -17,13 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.operators.wire import tick_metrics
 from tickwise.streaming.candles import decode_stream
 
-COPY_HORIZON = "10 minutes"
 
-
-def tick_metric_rows(records: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
-    distinct = (records.withWatermark("broker_time", horizon)
-                .dropDuplicates(["record_id", "broker_time"]))
-    ticks, _ = decode_stream(distinct)
+def tick_metric_rows(records: DataFrame) -> DataFrame:
+    """Per-tick rows of a record stream, one for each record that decodes."""
+    ticks, _ = decode_stream(records.dropDuplicates(["record_id"]))
     return tick_metrics(ticks)
 
 
