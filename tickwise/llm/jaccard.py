@@ -13,7 +13,7 @@ most families. Then only pairs from different components are compared.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import byte_texts, only_keys, read_texts, slices, with_text_columns, write_table
-from tickwise.llm.links import connected_components, open_pairs, star_pairs
+from tickwise.llm.links import PairTest, connected_components, open_pairs, star_pairs
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked texts, in hundredths.
@@ -134,9 +134,17 @@ def with_signatures(df: DataFrame, column: str, size: int, percent: int) -> Data
     return with_text_columns(df, column, "n_shingles bigint, content binary, family binary, prefix array<bigint>", compute)
 
 
-def similar_sizes(percent: int) -> Callable[[Column, Column], Column]:
-    """Whether two sets of these sizes can be similar enough."""
-    return lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def can_link(percent: int) -> PairTest:
+    """Whether sets can be similar enough if this is the first shingle that they share.
+
+    They then have at most ``rest`` shingles in common. A pair that fails here
+    but shares an earlier shingle is found in that shingle's bucket.
+    """
+
+    def test(a_size: Column, a_rest: Column, b_size: Column, b_rest: Column) -> Column:
+        return (100 + percent) * F.least(a_rest, b_rest) >= percent * (a_size + b_size)
+
+    return test
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -163,22 +171,24 @@ def verified_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, perce
 
 
 def shared_places(signed: DataFrame) -> DataFrame:
-    """``bucket, node, size``: distinct sets that share a bucket with another one.
+    """``bucket, node, size, rest``: distinct sets that share a bucket with another one.
 
     A node is the smallest key that has the set. Sets of one family, of equal
     size and prefix, enter the index as one, and stand apart again after it. A
-    bucket is a prefix shingle or a family.
+    bucket is a prefix shingle or a family. ``rest`` counts the shingles of the
+    set from the shared one on.
     """
     sets = signed.groupBy("content", "family", "n_shingles").agg(F.min("key").alias("node"))
     families = sets.groupBy("family").agg(F.min("node").alias("leader"), F.count("*").alias("sets"))
     leaders = families.select("family", F.col("leader").alias("key"))
-    index = signed.join(leaders, ["family", "key"]).select("key", F.explode(F.array_distinct("prefix")).alias("bucket"))
+    index = signed.join(leaders, ["family", "key"]).select("key", "n_shingles", F.posexplode("prefix").alias("at", "bucket"))
     order = Window.partitionBy("bucket").orderBy("key")
     # Neighbours in a bucket: one row at a time, however large it is.
     index = index.withColumn("other", F.coalesce(F.lag("key").over(order), F.lead("key").over(order)))
     members = sets.join(families, "family").select("leader", "node", F.col("n_shingles").alias("size"), "family", "sets")
-    expanded = index.where("other is not null").join(members, F.col("key") == F.col("leader")).select("bucket", "node", "size")
-    alike = members.where("sets > 1").select(F.xxhash64("family").alias("bucket"), "node", "size")
+    expanded = index.where("other is not null").join(members, F.col("key") == F.col("leader"))
+    expanded = expanded.select("bucket", "node", "size", (F.col("size") - F.col("at")).alias("rest"))
+    alike = members.where("sets > 1").select(F.xxhash64("family").alias("bucket"), "node", "size", F.col("size").alias("rest"))
     return expanded.unionAll(alike)
 
 
@@ -205,8 +215,8 @@ def find_near_copies(
     usable = signed.where("n_shingles > 0 and key is not null")
     places = write_table(shared_places(usable), "shared-places")
 
-    linked = write_table(verified_links(write_table(star_pairs(places, similar_sizes(percent)), "pairs"), texts, shingle_words, percent), "links")
-    rest = write_table(open_pairs(places, connected_components(linked), similar_sizes(percent)), "pairs")
+    linked = write_table(verified_links(write_table(star_pairs(places, can_link(percent)), "pairs"), texts, shingle_words, percent), "links")
+    rest = write_table(open_pairs(places, connected_components(linked), can_link(percent)), "pairs")
     linked = linked.unionAll(verified_links(rest, texts, shingle_words, percent))
     components = connected_components(linked)
 

@@ -121,7 +121,7 @@ def remove_repeated_lines(
     order = Window.partitionBy("bucket").orderBy("node")
     entries = entries.withColumn("before", F.lag("node").over(order)).withColumn("after", F.lead("node").over(order))
     places = write_table(
-        entries.where("before != node or after != node").select("node", "size", "bucket").distinct(), "line-places"
+        entries.where("before != node or after != node").select("node", "size", F.col("size").alias("rest"), "bucket").distinct(), "line-places"
     )
     texts = only_keys(long_lines.select("node", "line"), places, "node").groupBy("node").agg(F.min("line").alias("line"))
     texts = write_table(texts, "line-texts")
@@ -130,8 +130,8 @@ def remove_repeated_lines(
         a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
         return within_edits(pairs.join(a, "a").join(b, "b"), "a_line", "b_line", edits).select("a", "b")
 
-    def near(a: Column, b: Column) -> Column:
-        return F.abs(a - b) <= edits
+    def near(chars: Column, _: Column, least: Column, most: Column) -> Column:
+        return (least <= chars + edits) & (most >= chars - edits)
 
     linked = write_table(verified(star_pairs(places, near)), "line-links")
     rest = write_table(open_pairs(places, connected_components(linked), near), "line-pairs")

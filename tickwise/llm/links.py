@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.common import write_table
 
-#: Whether items of two sizes can be similar at all.
-SizeTest = Callable[[Column, Column], Column]
+#: Whether two items of a bucket can be similar at all, by the size and rest of each.
+#: It must also hold for a smaller size with a larger rest, which stand for a component.
+PairTest = Callable[[Column, Column, Column, Column], Column]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,31 +43,30 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels.select("node", "component")
 
 
-def star_pairs(places: DataFrame, similar: SizeTest) -> DataFrame:
-    """Each set with the first one of each of its buckets."""
-    first = F.first(F.struct("node", "size")).over(Window.partitionBy("bucket").orderBy("node"))
-    pairs = places.withColumn("first", first).where("first.node != node").select(
-        F.col("first.node").alias("a"), F.col("first.size").alias("a_size"), F.col("node").alias("b"), F.col("size").alias("b_size")
-    )
-    return pairs.where(similar(F.col("a_size"), F.col("b_size"))).select("a", "b").distinct()
+def _possible(test: PairTest) -> Column:
+    return test(*(F.col(c) for c in ("a_size", "a_rest", "b_size", "b_rest")))
+
+
+def star_pairs(places: DataFrame, test: PairTest) -> DataFrame:
+    """Each item of ``places`` (``bucket, node, size, rest``) with the first one of each of its buckets."""
+    first = F.first(F.struct("node", "size", "rest")).over(Window.partitionBy("bucket").orderBy("node"))
+    a = [F.col(f"first.{c}").alias(f"a_{c}") for c in ("node", "size", "rest")]
+    b = [F.col(c).alias(f"b_{c}") for c in ("node", "size", "rest")]
+    pairs = places.withColumn("first", first).where("first.node != node").select(*a, *b).where(_possible(test))
+    return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
-def open_pairs(places: DataFrame, components: DataFrame, similar: SizeTest) -> DataFrame:
-    """All pairs that share a bucket but aren't in one component yet."""
+def open_pairs(places: DataFrame, components: DataFrame, test: PairTest) -> DataFrame:
+    """All possible pairs that share a bucket but aren't in one component yet."""
     places = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    present = places.groupBy("bucket", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    several = present.groupBy("bucket").agg(F.count("*").alias("components")).where("components > 1").select("bucket")
-    places = write_table(places.join(several, "bucket"), "open-places")
-    side = {x: places.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "size", "component"))) for x in "ab"}
-    others = present.withColumnRenamed("component", "b_component")
-    # The size nearest to a set's own, within the range that the other component has here.
-    nearest = F.greatest("least", F.least("most", "a_size"))
-    return (
-        side["a"]
-        .join(others, "bucket")
-        .where((F.col("a_component") < F.col("b_component")) & similar(F.col("a_size"), nearest))
-        .join(side["b"], ["bucket", "b_component"])
-        .where(similar(F.col("a_size"), F.col("b_size")))
-        .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
-        .distinct()
+    present = places.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("open"))
+    places = write_table(places.join(present.where("open").select("bucket"), "bucket"), "open-places")
+    a, b = (
+        places.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "size", "rest", "component"))) for x in "ab"
     )
+    # An item meets whole components first, so that no pairs are made within one.
+    others = b.groupBy("bucket", "b_component").agg(F.min("b_size").alias("b_size"), F.max("b_rest").alias("b_rest"))
+    met = a.join(others, (a.bucket == others.bucket) & (F.col("a_component") < F.col("b_component")) & _possible(test))
+    met = met.select(a.bucket, "a_node", "a_size", "a_rest", "b_component")
+    pairs = met.join(b, ["bucket", "b_component"]).where(_possible(test))
+    return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
