@@ -5,7 +5,8 @@ outputs are separate streaming queries with their own checkpoints, so each
 commits independently and a restart resumes each from its own offsets.
 
 Re-landed copies share every column, the landing time included, so they are
-removed with state keyed by msg_id.
+removed with state keyed by msg_id. The subscription filter is a stream-static
+join with the catalogue.
 """
 
 from __future__ import annotations
