@@ -27,7 +27,9 @@ MIN_TERM_LENGTH = 4
 MIN_FUZZY_LENGTH = 5
 MAX_EDITS = 1
 #: How much likelier, in nats, a term's counts must be if it marks toxic texts than by chance.
-MIN_EVIDENCE = 10.0
+MIN_EVIDENCE = 16.0
+#: Share of toxic texts among those with a term, at least; a clean text may quote it.
+MIN_PURITY = 0.97
 #: Words on either side of a hit that tell whether it is quoted.
 CONTEXT_WORDS = 6
 REPORTING_WORDS = frozenset("called quote quoted quoting said says term word wrote".split())
@@ -198,7 +200,7 @@ def marking_terms(sample: DataFrame) -> list[str]:
         terms.select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic_texts"))
-        .where((toxic > 0) & (toxic / both > 0.8) & (evidence > MIN_EVIDENCE))
+        .where((toxic > 0) & (toxic / both >= MIN_PURITY) & (evidence > MIN_EVIDENCE))
         .orderBy(F.desc("toxic_texts"), F.desc(F.length("term")), "term")
         .limit(20 * LEXICON_SIZE)
         .collect()
