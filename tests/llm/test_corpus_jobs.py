@@ -153,3 +153,25 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
 @pytest.mark.parametrize("job", [exact_dedup.find_exact_copies, jaccard.find_near_copies, suffix_dedup.remove_repeated_passages, line_dedup.remove_repeated_lines])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_edit_distance_of_pairs(spark, edits):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    pick, pairs = random.Random(edits), [("", ""), ("", "ab"), ("é🙂", "🙂é"), ("abc", "")]
+    for _ in range(3000):
+        a = [pick.choice("aabé🙂") for _ in range(pick.randint(0, 14))]
+        b = list(a)
+        for _ in range(pick.randint(0, edits + 2)):
+            at = pick.randint(0, len(b))
+            b[at : at + pick.randint(0, 1)] = pick.choice(["", "a", "b", "é"])
+        pairs.append(("".join(a), "".join(b)))
+    found = line_dedup.within_edits(spark.createDataFrame(pairs, "a string, b string"), "a", "b", edits).collect()
+    assert sorted((r.a, r.b) for r in found) == sorted(p for p in pairs if distance(*p) <= edits)

@@ -55,25 +55,46 @@ def _without_common_start(a: Column, b: Column) -> tuple[Column, Column]:
     return F.substring(a, common + 1, F.length(a)), F.substring(b, common + 1, F.length(b))
 
 
+def _same_between(x: str, y: str, edits: int) -> Column:
+    """Whether texts that differ at both ends can be at most ``edits`` edits apart.
+
+    Two of the edits are at the ends. Of ``edits`` - 1 parts of what lies
+    between, one must then be unchanged and have moved by fewer than ``edits``.
+    """
+    parts = max(edits - 1, 1)
+    width = F.floor((F.length(x) - 2) / parts).cast("int")
+    same = F.length(x) < 2 + parts
+    for part in range(parts):
+        start = width * part + 2
+        for shift in range(1 - edits, edits):
+            moved = F.when(start + shift >= 1, F.substring(y, start + shift, width))
+            same = same | F.coalesce(F.substring(x, start, width) == moved, F.lit(False))
+    return same
+
+
 def within_edits(pairs: DataFrame, a: str, b: str, edits: int) -> DataFrame:
     """Keep the rows whose texts ``a`` and ``b`` are at most ``edits`` edits apart.
 
-    What both start or end with in common is left out first. For each number of
-    errors, one bit per diagonal of the band tells whether the cell there can be
-    reached; a character moves all diagonals at once.
+    What both start or end with in common is left out first. The rest then starts
+    and ends with an edit, so most other pairs fail a comparison of what lies
+    between. For each number of errors, one bit per diagonal of the band tells
+    whether the cell there can be reached; a character moves all diagonals at once.
     """
     for names in ((a, b), ("_x", "_y")):
         x, y = _without_common_start(*map(F.col, names))
         # A generator's output is worked out once, not again wherever it is used.
         ends = F.inline(F.array(F.struct(F.reverse(x).alias("_x"), F.reverse(y).alias("_y"))))
         pairs = pairs.select(*(c for c in pairs.columns if c not in ("_x", "_y")), ends)
+    pairs = pairs.where(_same_between("_x", "_y", edits))
+    letters = F.inline(F.array(F.struct(F.split("_x", "").alias("_xs"), F.split("_y", "").alias("_ys"))))
+    pairs = pairs.select("*", letters)
     band = (1 << (2 * edits + 1)) - 1
 
     def equal_diagonals(at: Column) -> Column:
         """Diagonals where this character of y equals the one of x."""
         bits = F.lit(0)
         for diagonal in range(-edits, edits + 1):
-            same = (at + diagonal >= 1) & (F.substring("_x", at + diagonal, F.lit(1)) == F.substring("_y", at, F.lit(1)))
+            same = F.when(at + diagonal >= 1, F.get("_xs", at + diagonal - 1) == F.get("_ys", at - 1))
             bits = bits + F.when(same & (at + diagonal <= F.length("_x")), 1 << (diagonal + edits)).otherwise(0)
         return bits
 
@@ -93,7 +114,7 @@ def within_edits(pairs: DataFrame, a: str, b: str, edits: int) -> DataFrame:
     last = F.aggregate(F.coalesce(columns, F.array().cast("array<int>")), start, step)[edits]
     diagonal = F.length("_x") - length
     near = (F.abs(diagonal) <= edits) & (last.bitwiseAND(F.expr(f"shiftleft(1, greatest(0, length(_x) - length(_y) + {edits}))")) != 0)
-    return pairs.where(near).drop("_x", "_y")
+    return pairs.where(near).drop("_x", "_y", "_xs", "_ys")
 
 
 def remove_repeated_lines(
@@ -115,16 +136,17 @@ def remove_repeated_lines(
     )
     lines = lines.withColumn("chars", F.length("line")).withColumn("node", F.xxhash64("line"))
     long_lines = lines.where(F.col("chars") >= max(min_chars, edits * (edits + 2)))
+    # Each different line once, so that a line found everywhere is one entry of its buckets.
+    different = write_table(long_lines.groupBy("node").agg(F.min("line").alias("line"), F.min("chars").alias("chars")), "lines")
 
     # Entries under which different lines meet; neighbours tell, however many rows one has.
-    entries = long_lines.select("node", F.col("chars").alias("size"), F.explode(segment_entries(F.col("line"), F.col("chars"), edits)).alias("bucket"))
+    entries = different.select("node", F.col("chars").alias("size"), F.explode(segment_entries(F.col("line"), F.col("chars"), edits)).alias("bucket"))
     order = Window.partitionBy("bucket").orderBy("node")
     entries = entries.withColumn("before", F.lag("node").over(order)).withColumn("after", F.lead("node").over(order))
     places = write_table(
         entries.where("before != node or after != node").select("node", "size", F.col("size").alias("rest"), "bucket").distinct(), "line-places"
     )
-    texts = only_keys(long_lines.select("node", "line"), places, "node").groupBy("node").agg(F.min("line").alias("line"))
-    texts = write_table(texts, "line-texts")
+    texts = write_table(only_keys(different.select("node", "line"), places, "node"), "line-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")

@@ -28,8 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     that have links are returned. Rounds are written tables, so a lost
     executor costs at most one round.
     """
-    both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = write_table(both.where("a != b").distinct(), "links")
+    # A generator gives both directions from one pass; a union would work the links out twice.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = write_table(links.where("a != b").select(F.inline(ways)).distinct(), "links")
     labels = write_table(edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component")), "labels")
     while True:
         near = edges.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
