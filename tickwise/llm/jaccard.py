@@ -5,9 +5,10 @@ sets that are similar enough must share a shingle among the first few, their
 prefixes. Texts of equal size and prefix form a group that is indexed once;
 pairs of groups are filtered, then their members are expanded and verified.
 
-Near copies come in large families, so pairs are made in two steps. First each
-group is compared with one other group for each prefix shingle, which joins
-most families. Then only pairs from different components are compared.
+Near copies come in large families, so pairs are made in three steps. First each
+text is compared with the first one for each prefix shingle, which joins most
+families, then with random neighbours from other components. Only pairs that are
+still in different components have to be compared after that.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import byte_texts, only_keys, read_texts, slices, with_text_columns, write_table
-from tickwise.llm.links import PairTest, connected_components, open_pairs, star_pairs
+from tickwise.llm.links import PairTest, connected_components, neighbour_pairs, open_pairs, open_places, star_pairs
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked texts, in hundredths.
@@ -215,9 +216,13 @@ def find_near_copies(
     usable = signed.where("n_shingles > 0 and key is not null")
     places = write_table(shared_places(usable), "shared-places")
 
-    linked = write_table(verified_links(write_table(star_pairs(places, can_link(percent)), "pairs"), texts, shingle_words, percent), "links")
-    rest = write_table(open_pairs(places, connected_components(linked), can_link(percent)), "pairs")
-    linked = linked.unionAll(verified_links(rest, texts, shingle_words, percent))
+    def verified(pairs: DataFrame) -> DataFrame:
+        return write_table(verified_links(write_table(pairs, "pairs"), texts, shingle_words, percent), "links")
+
+    linked = verified(star_pairs(places, can_link(percent)))
+    places = open_places(places, connected_components(linked))
+    linked = linked.unionAll(verified(neighbour_pairs(places, can_link(percent))))
+    linked = linked.unionAll(verified(open_pairs(places, connected_components(linked), can_link(percent))))
     components = connected_components(linked)
 
     nodes = usable.groupBy("content").agg(F.min("key").alias("node")).join(components, "node", "left")

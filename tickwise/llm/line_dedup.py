@@ -137,7 +137,7 @@ def remove_repeated_lines(
     lines = lines.withColumn("chars", F.length("line")).withColumn("node", F.xxhash64("line"))
     long_lines = lines.where(F.col("chars") >= max(min_chars, edits * (edits + 2)))
     # Each different line once, so that a line found everywhere is one entry of its buckets.
-    different = write_table(long_lines.groupBy("node").agg(F.min("line").alias("line"), F.min("chars").alias("chars")), "lines")
+    different = write_table(long_lines.select("node", "line", "chars").distinct(), "lines")
 
     # Entries under which different lines meet; neighbours tell, however many rows one has.
     entries = different.select("node", F.col("chars").alias("size"), F.explode(segment_entries(F.col("line"), F.col("chars"), edits)).alias("bucket"))

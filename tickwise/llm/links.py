@@ -57,11 +57,29 @@ def star_pairs(places: DataFrame, test: PairTest) -> DataFrame:
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
+def open_places(places: DataFrame, components: DataFrame) -> DataFrame:
+    """The places, with their ``component``, in buckets that hold more than one component."""
+    places = places.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    present = places.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("open"))
+    return write_table(places.join(present.where("open").select("bucket"), "bucket"), "open-places")
+
+
+def neighbour_pairs(places: DataFrame, test: PairTest) -> DataFrame:
+    """Each item of ``open_places`` with the next of its buckets, if that is in another component.
+
+    The order is random and differs between buckets. An item that isn't similar
+    to the first one of a large family so meets several other members.
+    """
+    fields = ("node", "size", "rest", "component")
+    order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", "bucket"), "node")
+    pairs = places.withColumn("other", F.lag(F.struct(*fields)).over(order)).where("other.component != component")
+    pairs = pairs.select(*(F.col(f"other.{c}").alias(f"a_{c}") for c in fields), *(F.col(c).alias(f"b_{c}") for c in fields))
+    return pairs.where(_possible(test)).select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+
+
 def open_pairs(places: DataFrame, components: DataFrame, test: PairTest) -> DataFrame:
     """All possible pairs that share a bucket but aren't in one component yet."""
-    places = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    present = places.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("open"))
-    places = write_table(places.join(present.where("open").select("bucket"), "bucket"), "open-places")
+    places = open_places(places, components)
     a, b = (
         places.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "size", "rest", "component"))) for x in "ab"
     )
