@@ -108,7 +108,7 @@ def count_words(df: DataFrame, column: str) -> np.ndarray:
 
 
 def with_signatures(df: DataFrame, column: str, size: int, percent: int) -> DataFrame:
-    """Add the number of shingles, digests of the set and of its size and prefix, and the prefix."""
+    """Add the number of shingles, digests of the set and of its size and prefix, parity marks and the prefix."""
     frequency = df.sparkSession.sparkContext.broadcast(count_words(df, column))
 
     def compute(texts: list[bytes]) -> list[list]:
@@ -116,7 +116,7 @@ def with_signatures(df: DataFrame, column: str, size: int, percent: int) -> Data
         for text in texts:
             words = word_hashes(text)
             if not len(words):
-                rows.append((0, None, None, []))
+                rows.append((0, None, None, 0, []))
                 continue
             seen = frequency.value[(words >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
             shingles = shingle_hashes(words, size)
@@ -128,22 +128,26 @@ def with_signatures(df: DataFrame, column: str, size: int, percent: int) -> Data
                 count,
                 hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
                 hashlib.blake2b(prefix.tobytes() + count.to_bytes(8, "big"), digest_size=16).digest(),
+                np.bitwise_xor.reduce(np.uint64(1) << (shingles & np.uint64(63))).view(np.int64),
                 prefix.view(np.int64),
             ))
         return list(zip(*rows, strict=True))
 
-    return with_text_columns(df, column, "n_shingles bigint, content binary, family binary, prefix array<bigint>", compute)
+    return with_text_columns(df, column, "n_shingles bigint, content binary, family binary, marks bigint, prefix array<bigint>", compute)
 
 
 def can_link(percent: int) -> PairTest:
     """Whether sets can be similar enough if this is the first shingle that they share.
 
     They then have at most ``rest`` shingles in common. A pair that fails here
-    but shares an earlier shingle is found in that shingle's bucket.
+    but shares an earlier shingle is found in that shingle's bucket. Shingles that
+    only one of them has are at most the given part of the union, which is at
+    most ``a_size`` / ``percent``.
     """
 
-    def test(a_size: Column, a_rest: Column, b_size: Column, b_rest: Column) -> Column:
-        return (100 + percent) * F.least(a_rest, b_rest) >= percent * (a_size + b_size)
+    def test(a_size: Column, a_rest: Column, b_size: Column, b_rest: Column, apart: Column) -> Column:
+        alike = percent * apart <= (100 - percent) * a_size
+        return ((100 + percent) * F.least(a_rest, b_rest) >= percent * (a_size + b_size)) & alike
 
     return test
 
@@ -172,24 +176,24 @@ def verified_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, perce
 
 
 def shared_places(signed: DataFrame) -> DataFrame:
-    """``bucket, node, size, rest``: distinct sets that share a bucket with another one.
+    """``bucket, node, size, rest, marks``: distinct sets that share a bucket with another one.
 
     A node is the smallest key that has the set. Sets of one family, of equal
     size and prefix, enter the index as one, and stand apart again after it. A
     bucket is a prefix shingle or a family. ``rest`` counts the shingles of the
     set from the shared one on.
     """
-    sets = signed.groupBy("content", "family", "n_shingles").agg(F.min("key").alias("node"))
+    sets = signed.groupBy("content", "family", "n_shingles").agg(F.min("key").alias("node"), F.first("marks").alias("marks"))
     families = sets.groupBy("family").agg(F.min("node").alias("leader"), F.count("*").alias("sets"))
     leaders = families.select("family", F.col("leader").alias("key"))
     index = signed.join(leaders, ["family", "key"]).select("key", "n_shingles", F.posexplode("prefix").alias("at", "bucket"))
     order = Window.partitionBy("bucket").orderBy("key")
     # Neighbours in a bucket: one row at a time, however large it is.
     index = index.withColumn("other", F.coalesce(F.lag("key").over(order), F.lead("key").over(order)))
-    members = sets.join(families, "family").select("leader", "node", F.col("n_shingles").alias("size"), "family", "sets")
+    members = sets.join(families, "family").select("leader", "node", F.col("n_shingles").alias("size"), "marks", "family", "sets")
     expanded = index.where("other is not null").join(members, F.col("key") == F.col("leader"))
-    expanded = expanded.select("bucket", "node", "size", (F.col("size") - F.col("at")).alias("rest"))
-    alike = members.where("sets > 1").select(F.xxhash64("family").alias("bucket"), "node", "size", F.col("size").alias("rest"))
+    expanded = expanded.select("bucket", "node", "size", (F.col("size") - F.col("at")).alias("rest"), "marks")
+    alike = members.where("sets > 1").select(F.xxhash64("family").alias("bucket"), "node", "size", F.col("size").alias("rest"), "marks")
     return expanded.unionAll(alike)
 
 

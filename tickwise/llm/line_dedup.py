@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import only_keys, read_texts, write_table
-from tickwise.llm.links import connected_components, open_pairs, star_pairs
+from tickwise.llm.links import connected_components, open_pairs, parity_marks, star_pairs
 
 #: Insertions, deletions and replacements of one character between near copies.
 MAX_EDITS = 2
@@ -146,14 +146,19 @@ def remove_repeated_lines(
     places = write_table(
         entries.where("before != node or after != node").select("node", "size", F.col("size").alias("rest"), "bucket").distinct(), "line-places"
     )
-    texts = write_table(only_keys(different.select("node", "line"), places, "node"), "line-texts")
+    texts = only_keys(different.select("node", "line"), places, "node")
+    texts = texts.select("node", "line", F.inline(F.array(F.struct(F.split("line", "").alias("letters")))))
+    two_letters = F.transform("letters", lambda letter, at: F.concat(letter, F.get("letters", at + 1)))
+    texts = write_table(texts.withColumn("marks", parity_marks(two_letters)).drop("letters"), "line-texts")
+    places = places.join(texts.select("node", "marks"), "node")
 
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
         return within_edits(pairs.join(a, "a").join(b, "b"), "a_line", "b_line", edits).select("a", "b")
 
-    def near(chars: Column, _: Column, least: Column, most: Column) -> Column:
-        return (least <= chars + edits) & (most >= chars - edits)
+    def near(chars: Column, _: Column, least: Column, most: Column, apart: Column) -> Column:
+        # An edit takes away at most two pairs of adjacent letters and adds two.
+        return (least <= chars + edits) & (most >= chars - edits) & (apart <= 4 * edits)
 
     linked = write_table(verified(star_pairs(places, near)), "line-links")
     rest = write_table(open_pairs(places, connected_components(linked), near), "line-pairs")

@@ -4,6 +4,9 @@ Items that may be similar share a bucket. Comparing all pairs of a bucket would
 take time that grows with its square, so each item is first compared with one
 other item of each bucket. That joins most items that belong together, and only
 pairs that are still in different components have to be compared then.
+
+Items carry ``marks``, 64 bits of which similar items differ in few. They tell
+most other pairs apart before the texts are fetched.
 """
 
 from __future__ import annotations
@@ -15,9 +18,24 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.common import write_table
 
-#: Whether two items of a bucket can be similar at all, by the size and rest of each.
-#: It must also hold for a smaller size with a larger rest, which stand for a component.
-PairTest = Callable[[Column, Column, Column, Column], Column]
+#: Whether two items of a bucket can be similar at all, by the size and rest of each
+#: and the number of marks in which they differ. For the second one it must also hold
+#: for a smaller size with a larger rest, which stand for a component.
+PairTest = Callable[[Column, Column, Column, Column, Column], Column]
+_FIELDS = ("node", "size", "rest", "marks")
+
+
+def parity_marks(values: Column) -> Column:
+    """64 bits, each telling whether an odd number of the array's values fall to it.
+
+    Arrays that differ by n values, counting repeats, differ in at most n bits.
+    """
+
+    def flip(seen: Column, value: Column) -> Column:
+        place = F.xxhash64(value).bitwiseAND(F.lit(63)).cast("int")
+        return seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+    return F.aggregate(values, F.lit(0).cast("bigint"), flip)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,15 +62,18 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels.select("node", "component")
 
 
-def _possible(test: PairTest) -> Column:
-    return test(*(F.col(c) for c in ("a_size", "a_rest", "b_size", "b_rest")))
+def _possible(test: PairTest, some: str = "b_marks", every: str = "b_marks") -> Column:
+    """The test for an item a and an item b, or a component with marks that some and every item has."""
+    marks = F.col("a_marks")
+    apart = F.bit_count(marks.bitwiseAND(F.bitwise_not(some))) + F.bit_count(F.bitwise_not(marks).bitwiseAND(F.col(every)))
+    return test(*(F.col(c) for c in ("a_size", "a_rest", "b_size", "b_rest")), apart)
 
 
 def star_pairs(places: DataFrame, test: PairTest) -> DataFrame:
-    """Each item of ``places`` (``bucket, node, size, rest``) with the first one of each of its buckets."""
-    first = F.first(F.struct("node", "size", "rest")).over(Window.partitionBy("bucket").orderBy("node"))
-    a = [F.col(f"first.{c}").alias(f"a_{c}") for c in ("node", "size", "rest")]
-    b = [F.col(c).alias(f"b_{c}") for c in ("node", "size", "rest")]
+    """Each item of ``places`` (``bucket, node, size, rest, marks``) with the first one of each of its buckets."""
+    first = F.first(F.struct(*_FIELDS)).over(Window.partitionBy("bucket").orderBy("node"))
+    a = [F.col(f"first.{c}").alias(f"a_{c}") for c in _FIELDS]
+    b = [F.col(c).alias(f"b_{c}") for c in _FIELDS]
     pairs = places.withColumn("first", first).where("first.node != node").select(*a, *b).where(_possible(test))
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
@@ -70,7 +91,7 @@ def neighbour_pairs(places: DataFrame, test: PairTest) -> DataFrame:
     The order is random and differs between buckets. An item that isn't similar
     to the first one of a large family so meets several other members.
     """
-    fields = ("node", "size", "rest", "component")
+    fields = (*_FIELDS, "component")
     order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", "bucket"), "node")
     pairs = places.withColumn("other", F.lag(F.struct(*fields)).over(order)).where("other.component != component")
     pairs = pairs.select(*(F.col(f"other.{c}").alias(f"a_{c}") for c in fields), *(F.col(c).alias(f"b_{c}") for c in fields))
@@ -81,11 +102,14 @@ def open_pairs(places: DataFrame, components: DataFrame, test: PairTest) -> Data
     """All possible pairs that share a bucket but aren't in one component yet."""
     places = open_places(places, components)
     a, b = (
-        places.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "size", "rest", "component"))) for x in "ab"
+        places.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in (*_FIELDS, "component"))) for x in "ab"
     )
     # An item meets whole components first, so that no pairs are made within one.
-    others = b.groupBy("bucket", "b_component").agg(F.min("b_size").alias("b_size"), F.max("b_rest").alias("b_rest"))
-    met = a.join(others, (a.bucket == others.bucket) & (F.col("a_component") < F.col("b_component")) & _possible(test))
-    met = met.select(a.bucket, "a_node", "a_size", "a_rest", "b_component")
+    others = b.groupBy("bucket", "b_component").agg(
+        F.min("b_size").alias("b_size"), F.max("b_rest").alias("b_rest"), F.bit_or("b_marks").alias("some"), F.bit_and("b_marks").alias("every")
+    )
+    able = _possible(test, "some", "every")
+    met = a.join(others, (a.bucket == others.bucket) & (F.col("a_component") < F.col("b_component")) & able)
+    met = met.select(a.bucket, *(f"a_{c}" for c in _FIELDS), "b_component")
     pairs = met.join(b, ["bucket", "b_component"]).where(_possible(test))
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
