@@ -1,5 +1,7 @@
 """Physical plans: pruning, pushdown, shuffles and the absence of Python."""
 
+from datetime import datetime, timezone
+
 import pytest
 
 from tests.compare import data_dir
@@ -22,6 +24,15 @@ def test_lookup_reads_only_its_hours_and_pushes_the_product(spark, tmp_path):
     assert "EqualTo(product_id,GATHM-USD)" in plan
 
 
+def test_lookup_without_a_table_equals_one_with_it(spark, tmp_path):
+    root = data_dir("sf0.01")
+    path = archive.publish_archive_table(spark, root, str(tmp_path / "candles"))
+    want = archive.product_lookup(spark, root, table_path=path).collect()
+    assert want and sorted(archive.product_lookup(spark, root).collect()) == sorted(want)
+    early = [datetime(1999, 1, day, tzinfo=timezone.utc) for day in (1, 2)]
+    assert archive.product_lookup(spark, root, start=early[0], end=early[1]).isEmpty()
+
+
 def test_topic_scan_reads_only_needed_columns(spark):
     plan = _plan(topic.minute_candles(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<record_id:bigint,topic_partition:int,partition_offset:bigint," \

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.config import work_dir
 from tickwise.operators import archive, dashboard
+from tickwise.operators.candles import with_window_hour
 from tickwise.sources.candle_tables import lookup_candles, read_candle_table, write_candle_table
 from tickwise.sources.tables import read_candle_archive
 
@@ -73,7 +75,15 @@ def product_lookup(spark: SparkSession, root: str, product_id: str = LOOKUP_PROD
                    start: datetime = LOOKUP_START, end: datetime = LOOKUP_END,
                    table_path: str | None = None) -> DataFrame:
     """Candles of one product in [start, end), read from the hour-partitioned
-    table (published from the archive when no table is given), touching only
-    the hour partitions of the range."""
-    path = table_path or publish_archive_table(spark, root)
-    return lookup_candles(read_candle_table(spark, path), product_id, start, end)
+    table, touching only the hour partitions of the range. When no table is
+    given, the archive's candles of the range are published first."""
+    if table_path is None:
+        in_range = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
+        candles = with_window_hour(archive.dedup_candles(read_candle_archive(spark, root).where(in_range)))
+        path = work_dir(spark, "archive_range")
+        write_candle_table(candles, path)
+        # The schema is given because a range without candles leaves no files to take it from.
+        table = spark.read.schema(candles.schema).parquet(path)
+    else:
+        table = read_candle_table(spark, table_path)
+    return lookup_candles(table, product_id, start, end)

@@ -29,9 +29,9 @@ def _existing_hours(spark: SparkSession, table_path: str) -> DataFrame | None:
 def compact_closed_hours(spark: SparkSession, sink_path: str, table_path: str,
                          watermark: datetime) -> None:
     """Append the candles of closed, not yet compacted hours to ``table_path``."""
-    candles = with_window_hour(spark.read.parquet(sink_path))
-    hour_end = F.date_trunc("hour", F.col("window_start")) + F.expr("INTERVAL 1 HOUR")
-    closed = candles.where(hour_end <= F.lit(watermark))
+    # A plain comparison of the column reaches the scan, which skips files of open hours.
+    open_from = F.date_trunc("hour", F.lit(watermark))
+    closed = with_window_hour(spark.read.parquet(sink_path).where(F.col("window_start") < open_from))
     existing = _existing_hours(spark, table_path)
     if existing is not None:
         closed = closed.join(existing, PARTITION_COLUMN, "left_anti")
