@@ -144,8 +144,11 @@ def start_candle_stream(records: DataFrame, paths: CandleStreamPaths,
 
 
 def batch_progress(query: StreamingQuery) -> list[dict]:
-    """Per recent micro-batch: id, input rows, watermark after the batch and
-    rows the watermark dropped as late (summed over stateful operators)."""
+    """Per recent micro-batch: id, input rows, the watermark in force during the
+    batch and rows it dropped as late (summed over stateful operators).
+
+    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates``
+    batches (100 unless set); raise that before a longer run to count them all."""
     out = []
     for progress in query.recentProgress:
         ops = progress.get("stateOperators", []) if isinstance(progress, dict) else []
@@ -174,6 +177,6 @@ def dropped_late_rows(query: StreamingQuery) -> int:
 
 
 def final_watermark(query: StreamingQuery):
-    """The event-time watermark after the query's last batch, as ISO text."""
+    """The event-time watermark in force during the query's last batch, as ISO text."""
     progress = query.lastProgress or {}
     return (progress.get("eventTime") or {}).get("watermark")
