@@ -109,6 +109,19 @@ def test_repeated_lines(spark):
     assert rows == {0: (texts[0], 0), 1: ("own words of this second text", 1), 2: (None, 0), 3: ("", 1), 4: (texts[4], 0)}
 
 
+def test_lines_go_only_if_near_one_that_stays(spark):
+    lines = [f"Invoice {n:04d} was paid on time." for n in range(0, 3000, 7)]
+    random.Random(8).shuffle(lines)
+    kept = []
+    for line in lines:
+        # Lines of one length with equal words around a number: edits replace digits, or move them by one place.
+        a = line[8:12]
+        if not any(sum(x != y for x, y in zip(a, b, strict=True)) <= 2 or any(a[:i] + a[i + 1 :] == b[:j] + b[j + 1 :] for i in range(4) for j in range(4)) for b in kept):
+            kept.append(a)
+    rows = line_dedup.remove_repeated_lines(frame(spark, lines)).orderBy("doc_id").collect()
+    assert len(kept) > 10 and [r.text[8:12] for r in rows if r.text] == kept
+
+
 def test_contamination_spans(spark):
     item = "one two three four five six seven eight nine ten eleven"
     texts = [f"Well, {item.upper().replace(' ', '--')}!", item[4:-7], None, "tiny item", "tiny items"]

@@ -4,7 +4,8 @@ A line within k edits of another one has at least one of that line's k + 1
 segments unchanged, near the same place. Every line is therefore entered under
 its own segments and under the few substrings that could equal a segment of a
 line up to k characters shorter. Lines that meet under an entry are compared
-with a banded bit-parallel edit distance.
+with a banded bit-parallel edit distance. From the first line of the corpus on,
+a line then goes if it is near an earlier one that stays.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import only_keys, read_texts, write_table
-from tickwise.llm.links import connected_components, open_pairs, parity_marks, star_pairs
+from tickwise.llm.links import covered_items, parity_marks
 
 #: Insertions, deletions and replacements of one character between near copies.
 MAX_EDITS = 2
@@ -122,9 +123,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Cut lines that repeat an earlier one, or differ from it by a few edits.
 
-    Lines end at a line feed. Near copies form classes, also over several
-    steps, and the first line of a class stays: the one in the row with the
-    smallest key, null first, and there the one nearest the top. Lines under
+    Lines end at a line feed. They are taken in order of their row's key, null
+    first, and from top to bottom. A line goes if one that stays before it is
+    equal or at most ``edits`` edits away, so a chain of small steps keeps a
+    line wherever it has moved too far from the last one kept. Lines under
     ``min_chars`` characters always stay. Returns all columns and rows, with
     the text that is left, ``n_lines`` before and ``n_removed``; columns of
     these two names are replaced. Null texts stay null, with no lines. Equal
@@ -149,8 +151,10 @@ def remove_repeated_lines(
     texts = only_keys(different.select("node", "line"), places, "node")
     texts = texts.select("node", "line", F.inline(F.array(F.struct(F.split("line", "").alias("letters")))))
     two_letters = F.transform("letters", lambda letter, at: F.concat(letter, F.get("letters", at + 1)))
-    texts = write_table(texts.withColumn("marks", parity_marks(two_letters)).drop("letters"), "line-texts")
-    places = places.join(texts.select("node", "marks"), "node")
+    place = F.struct("key", "_row", "at")
+    ranks = only_keys(long_lines.select("node", "key", "_row", "at"), places, "node").groupBy("node").agg(F.min(place).alias("rank"))
+    texts = write_table(texts.withColumn("marks", parity_marks(two_letters)).drop("letters").join(ranks, "node"), "line-texts")
+    places = write_table(places.join(texts.select("node", "marks", "rank"), "node"), "ranked-places")
 
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
@@ -160,14 +164,12 @@ def remove_repeated_lines(
         # An edit takes away at most two pairs of adjacent letters and adds two.
         return (least <= chars + edits) & (most >= chars - edits) & (apart <= 4 * edits)
 
-    linked = write_table(verified(star_pairs(places, near)), "line-links")
-    rest = write_table(open_pairs(places, connected_components(linked), near), "line-pairs")
-    classes = connected_components(linked.unionAll(verified(rest)))
-
-    members = long_lines.select("key", "_row", "at", "node").join(classes, "node", "left")
-    members = members.withColumn("class", F.coalesce("component", "node")).select("key", "_row", "at", "class")
-    firsts = members.groupBy("class").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    repeats = members.join(firsts, "class").where(F.struct("key", "at") != F.col("first")).select("_row", "at")
+    covered = covered_items(places, near, verified)
+    members = long_lines.select("key", "_row", "at", "node").join(covered, "node", "left")
+    members = members.withColumn("class", F.coalesce("keeper", "node")).select("key", "_row", "at", "class")
+    # A line that stays comes before all that it covers, so it is the first of its class.
+    firsts = members.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    repeats = members.join(firsts, "class").where(~place.eqNullSafe(F.col("first"))).select("_row", "at")
     cut = repeats.groupBy("_row").agg(F.sort_array(F.collect_set("at")).alias("_cut"))
 
     result = rows.join(cut, "_row", "left").withColumn("_lines", F.split(column, "\n"))

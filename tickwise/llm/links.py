@@ -5,6 +5,9 @@ take time that grows with its square, so each item is first compared with one
 other item of each bucket. That joins most items that belong together, and only
 pairs that are still in different components have to be compared then.
 
+Where an item may only go if it is itself similar to one that stays, components
+say too little: ``covered_items`` settles the items one by one, in their order.
+
 Items carry ``marks``, 64 bits of which similar items differ in few. They tell
 most other pairs apart before the texts are fetched.
 """
@@ -113,3 +116,44 @@ def open_pairs(places: DataFrame, components: DataFrame, test: PairTest) -> Data
     met = met.select(a.bucket, *(f"a_{c}" for c in _FIELDS), "b_component")
     pairs = met.join(b, ["bucket", "b_component"]).where(_possible(test))
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+
+
+def leading_pairs(places: DataFrame, test: PairTest) -> DataFrame:
+    """Items that come first by ``rank`` in all their buckets, each with the others there."""
+    first = F.first(F.struct(*_FIELDS)).over(Window.partitionBy("bucket").orderBy("rank"))
+    later = write_table(places.withColumn("first", first).where("first.node != node"), "later-places")
+    a = [F.col(f"first.{c}").alias(f"a_{c}") for c in _FIELDS]
+    pairs = later.select(*a, *(F.col(c).alias(f"b_{c}") for c in _FIELDS)).where(_possible(test))
+    pairs = pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+    return pairs.join(later.select(F.col("node").alias("a")).distinct(), "a", "left_anti")
+
+
+def earlier_pairs(places: DataFrame, test: PairTest) -> DataFrame:
+    """All possible pairs that share a bucket, with the earlier item by ``rank`` as ``a``."""
+    a, b = (places.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in (*_FIELDS, "rank"))) for x in "ab")
+    pairs = a.join(b, "bucket").where((F.col("a_rank") < F.col("b_rank")) & _possible(test))
+    return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+
+
+def covered_items(places: DataFrame, test: PairTest, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``keeper`` of the items that are similar to an earlier one that stays.
+
+    ``places`` has a ``rank`` besides the other columns, different for each item.
+    ``verified`` keeps the similar ones of the pairs (``a``, ``b``) it is given.
+    Items without an earlier similar one stay and cover those similar to them; that
+    is repeated with the rest, as often as the longest chain of such decisions.
+    """
+
+    def cover(links: DataFrame) -> DataFrame:
+        return write_table(links.groupBy("b").agg(F.min("a").alias("keeper")).withColumnRenamed("b", "node"), "covered")
+
+    # Most of a large family is similar to its first item and needs no other comparison.
+    covered = fresh = cover(verified(leading_pairs(places, test)))
+    links = write_table(verified(earlier_pairs(places.join(fresh, "node", "left_anti"), test)), "links")
+    while not links.isEmpty():
+        fresh = cover(links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_anti"))
+        covered = covered.unionAll(fresh)
+        for end in "ab":
+            links = links.join(fresh.select(F.col("node").alias(end)), end, "left_anti")
+        links = write_table(links.select("a", "b"), "links")
+    return covered
