@@ -102,6 +102,16 @@ def test_edit_distance(spark):
     assert sorted(found) == sorted((a, b) for a, b in zip(words, reversed(words), strict=True) if distance(a, b) <= 2)
 
 
+def test_edits_far_inside_long_lines(spark):
+    line = prose(9, 40000)
+    middle = len(line) // 2
+    assert middle > 70000
+    one, two = line[:middle] + "X" + line[middle:], line[:middle] + "X" + line[middle + 1 :] + "Y"
+    far = line[:middle] + "XYZ" + line[middle:]
+    rows = line_dedup.remove_repeated_lines(frame(spark, [line, one, two, far])).orderBy("doc_id").collect()
+    assert [r.n_removed for r in rows] == [0, 1, 1, 0]
+
+
 def test_repeated_lines(spark):
     line = "This line stands in more than one text."
     texts = [f"{line}\nshort\nshort", f"own words of this second text\n{line[:9]}{line[10:]}", None, line + "!!", line + "?????"]

@@ -45,7 +45,7 @@ def segment_entries(line: Column, chars: Column, edits: int) -> Column:
 
 def _without_common_start(a: Column, b: Column) -> tuple[Column, Column]:
     """Both texts without the characters they start with in common, found by halving steps."""
-    steps = F.array(*[F.lit(1 << n) for n in range(15, -1, -1)])
+    steps = F.array(*[F.lit(1 << n) for n in range(30, -1, -1)])
     shortest = F.least(F.length(a), F.length(b))
 
     def longer(common: Column, step: Column) -> Column:
@@ -96,7 +96,8 @@ def within_edits(pairs: DataFrame, a: str, b: str, edits: int) -> DataFrame:
         bits = F.lit(0)
         for diagonal in range(-edits, edits + 1):
             same = F.when(at + diagonal >= 1, F.get("_xs", at + diagonal - 1) == F.get("_ys", at - 1))
-            bits = bits + F.when(same & (at + diagonal <= F.length("_x")), 1 << (diagonal + edits)).otherwise(0)
+            # Beyond the end of x there is no letter, so the comparison is null there.
+            bits = bits + F.when(same, 1 << (diagonal + edits)).otherwise(0)
         return bits
 
     def step(reached: Column, equal: Column) -> Column:
