@@ -173,6 +173,14 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
     assert rows[30].text is None and [rows[i].n_replaced for i in (0, 30, 32)] == [3, 0, 0]
 
 
+def test_entities_without_a_free_surrogate_of_their_form(spark):
+    # Made-up passwords: one masked, the others so alike that every form of theirs is taken.
+    texts = ["password=******", *(f"password=*****{x}" for x in "0123456789")]
+    rows = pii.replace_personal_data(frame(spark, texts), b"test key").orderBy("doc_id").collect()
+    assert rows[0].text == texts[0] and rows[0].n_replaced == 0
+    assert len({r.text for r in rows}) == 11 and not {r.text for r in rows[1:]} & set(texts)
+
+
 @pytest.mark.parametrize("job", [exact_dedup.find_exact_copies, jaccard.find_near_copies, suffix_dedup.remove_repeated_passages, line_dedup.remove_repeated_lines])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -11,6 +11,7 @@ the corpus, is drawn again.
 from __future__ import annotations
 
 import hmac
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -38,7 +39,8 @@ NAMES = {
 }
 FEMALE_TITLES = frozenset(["mrs", "ms", "frau", "madame", "señora", "госпожа"])
 KEPT_START = {"phone": re.compile(r"(?:\+\d+)?"), "card": re.compile(r"\d"), "secret": re.compile("(?:AKIA)?")}
-MAX_DRAWS = 64
+#: Draws of the same length; each later one is a character longer, so that one is free in the end.
+SAME_LENGTH_DRAWS = 8
 
 
 def is_card(number: str) -> bool:
@@ -49,7 +51,9 @@ def is_card(number: str) -> bool:
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and without overlaps."""
-    return [(m.start(), m.end(), m.lastgroup) for m in FINDER.finditer(text)]
+    found = [(m.start(), m.end(), m.lastgroup) for m in FINDER.finditer(text)]
+    # A value without letters or digits, such as a row of asterisks, is masked already.
+    return [(start, end, kind) for start, end, kind in found if any(map(str.isalnum, text[start:end]))]
 
 
 def _random_digits(key: bytes, message: str) -> Iterator[int]:
@@ -77,6 +81,9 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
         parts += [pick(NAMES[script]["last"]) for _ in range(draw // 8)]
         name = " ".join(parts)
         return f"{title} {name.upper() if rest.isupper() else name}"
+    longer = max(0, draw - SAME_LENGTH_DRAWS + 1)
+    if kind == "ip" and longer:
+        return "fd" + ":".join(f"{next(stream):02x}{next(stream):02x}" for _ in range(8))[2:]
     if kind == "ip":
         return ".".join(str(x) for x in [10, *(next(stream) for _ in range(3))])
     local, at, domain = value.partition("@") if kind == "email" else (value, "", "")
@@ -84,9 +91,11 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
     kept = KEPT_START[kind].match(local).end() if kind in KEPT_START else 0
     small = "abcdef" if re.fullmatch("[0-9a-f]+", local) else "abcdefghijklmnopqrstuvwxyz"
     fresh = local[:kept] + "".join(
-        pick("0123456789") if x.isdigit() else pick(small.upper()) if x.isupper() else pick(small) if x.isalpha() else x
+        pick(small.upper()) if x.isupper() else pick(small) if x.isalpha() else pick("0123456789") if x.isalnum() else x
         for x in local[kept:]
     )
+    if kind != "email":
+        fresh += "".join(pick("0123456789") for _ in range(longer))
     if kind == "card" and is_card(value):
         last = max(at for at, x in enumerate(fresh) if x.isdigit())
         fresh = next(x for x in (fresh[:last] + str(n) + fresh[last + 1 :] for n in range(10)) if is_card(x))
@@ -100,8 +109,8 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``kind, value, surrogate`` for distinct entities, with no surrogate twice.
 
     All entities draw; of those that drew the same, or drew an entity of the
-    corpus, all but the smallest draw again. A short number whose form has no
-    free surrogate left after 64 draws raises an error.
+    corpus, all but the smallest draw again. Where the form of an entity has no
+    free surrogate, later draws give longer ones.
     """
 
     def draw(number: int) -> Column:
@@ -109,7 +118,7 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     settled, waiting = None, entities
     taken = entities.select(F.col("value").alias("surrogate"))
-    for number in range(MAX_DRAWS):
+    for number in itertools.count():
         drawn = write_table(waiting.select("kind", "value", draw(number).alias("surrogate")), "surrogates")
         free = drawn.join(taken, "surrogate", "left_anti")
         chosen = write_table(free.groupBy("surrogate").agg(F.min(F.struct("value", "kind")).alias("one")).select("one.kind", "one.value", "surrogate"), "surrogates")
@@ -118,7 +127,6 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         if waiting.isEmpty():
             return settled
         taken = taken.unionAll(chosen.select("surrogate"))
-    raise ValueError("some entities have no free surrogate of their form")
 
 
 def replace_personal_data(df: DataFrame, key: bytes, column: str = "text") -> DataFrame:
