@@ -173,6 +173,37 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
     assert rows[30].text is None and [rows[i].n_replaced for i in (0, 30, 32)] == [3, 0, 0]
 
 
+@pytest.mark.parametrize(
+    ("text", "private"),
+    [
+        # All made up: credentials, phone numbers and people.
+        ('{"api_key": "Zk3-plum/Q"}', ["Zk3-plum/Q"]),
+        ("token: zX81kk-Qq", ["zX81kk-Qq"]),
+        ('DB_PASSWORD = "two words"', ["two words"]),
+        ("TOKEN = 'abc def'", ["abc def"]),
+        ("password=hunter", ["hunter"]),
+        ("a token: nobody has one", []),
+        ("call +49 30 12345678 now", ["+49 30 12345678"]),
+        ("+33 1 23 45 67 89, +34 612 345 678", ["+33 1 23 45 67 89", "+34 612 345 678"]),
+        ("+1 (017) 555-7713 161.17.88.162", ["+1 (017) 555-7713", "161.17.88.162"]),
+        ("+49 30 12345678 161.17.88.162", ["+49 30 12345678", "161.17.88.162"]),
+        ("Tel. 01 23 45 67 89", ["01 23 45 67 89"]),
+        ("Smith met Mr John Smith; John left, a smith stayed", ["Smith", "John", "Smith", "John"]),
+    ],
+)
+def test_kinds_of_personal_data(text, private):
+    assert [text[start:end] for start, end, *_ in pii.find_entities(text)] == private
+
+
+def test_mentions_of_a_person_keep_together(spark):
+    # Made-up people.
+    texts = ["Mr John Smith came. John Smith said that Mr Smith and MR. SMITH are one.", "Mr SMITH and Ms Jane Jones"]
+    rows = pii.replace_personal_data(frame(spark, texts), b"test key").orderBy("doc_id").collect()
+    _, given, family = rows[0].text.split(" came")[0].split()
+    assert rows[0].text == texts[0].replace("John", given).replace("Smith", family).replace("SMITH", family.upper())
+    assert rows[1].text.startswith(f"Mr {family.upper()} and Ms ") and not {"John", "Smith", given} & set(rows[1].text.split())
+
+
 def test_entities_without_a_free_surrogate_of_their_form(spark):
     # Made-up passwords: one masked, the others so alike that every form of theirs is taken.
     texts = ["password=******", *(f"password=*****{x}" for x in "0123456789")]

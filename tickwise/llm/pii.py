@@ -3,13 +3,14 @@
 Each detected entity gets a replacement derived from a secret key: a number
 keeps its length, separators and, for cards, its valid check digit; a name
 keeps its gender, script and letter case. One entity gets the same surrogate
-everywhere, so references stay intact. Surrogates are compared across the whole
+everywhere, and names are replaced word by word, so references stay intact. Surrogates are compared across the whole
 corpus, and one that two entities would share, or that is itself an entity of
 the corpus, is drawn again.
 """
 
 from __future__ import annotations
 
+import functools
 import hmac
 import itertools
 import re
@@ -21,24 +22,34 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.common import byte_texts, read_texts, slices, with_text_columns, write_table
 
+#: Names of fields that hold a secret. After those that are also common words, a bare value must have a digit.
+KEY_NAME = r"(?i:pass(?:word|wd|phrase|code)|pwd|(?:api|access|private|secret|auth)[ _-]?key|(?P<prose>token|secret|credentials?))"
 #: What is looked for, in order; where matches overlap, the earlier kind counts.
 PATTERNS = {
     "email": r"[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=token = \")[0-9a-f]{32,64}(?=\")|(?<=password=)\S{6,}",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|" + KEY_NAME + r"[\"']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:(?P<quote>[\"'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n]){4,})(?P=quote)|(?P<bare>(?(prose)(?=\S*\d))\S{6,}))",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]\d)",
     "card": r"(?<!\d)(?:\d[ -]?){12,18}\d(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|(?:\+|00)[1-9](?:[ ./()-]{0,3}\d){7,14}(?![.]?\d)|0[1-9](?:[ .-]\d\d){4}(?![.]?\d)|0[1-9]\d{1,3}[ /-]\d{5,8}(?![.]?\d))",
     "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? [^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?|(?:господин|госпожа) [^\W\d_]+",
 }
-FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+#: One of these must stand in a text that holds the kind, for secrets in any letter case.
+SIGNS = {
+    "email": ("@",),
+    "secret": ("akia", "pass", "pwd", "key", "token", "secret", "credential"),
+    "name": ("Mr", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "господин", "госпожа"),
+}
 #: Given and family names by script, and titles that tell the gender.
 NAMES = {
     "latin": {"f": ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"], "m": ["Adam", "Daniel", "Felix", "Jonas", "Leo", "Martin", "Paul", "Tomas"], "last": ["Berg", "Costa", "Dahl", "Ferrer", "Hall", "Keller", "Lund", "Marin", "Moreau", "Novak", "Roth", "Silva", "Stein", "Vidal", "Weber", "Winter"]},
     "cyrillic": {"f": ["Анна", "Вера", "Елена", "Мария", "Нина", "Ольга"], "m": ["Антон", "Борис", "Виктор", "Иван", "Олег", "Павел"], "last": ["Коваль", "Мороз", "Бондарь", "Ткач", "Гончар", "Мельник"]},
 }
+WORD = re.compile(r"[^\W\d_]+")
 FEMALE_TITLES = frozenset(["mrs", "ms", "frau", "madame", "señora", "госпожа"])
-KEPT_START = {"phone": re.compile(r"(?:\+\d+)?"), "card": re.compile(r"\d"), "secret": re.compile("(?:AKIA)?")}
+#: Country codes have one, two or three digits, which the first two tell.
+COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+KEPT_START = {"phone": re.compile(rf"(?:(?:\+|00)(?:{COUNTRY_CODE}))?"), "card": re.compile(r"\d"), "secret": re.compile("(?:AKIA)?")}
 #: Draws of the same length; each later one is a character longer, so that one is free in the end.
 SAME_LENGTH_DRAWS = 8
 
@@ -49,11 +60,54 @@ def is_card(number: str) -> bool:
     return sum(x if at % 2 == 0 else sum(divmod(2 * x, 10)) for at, x in enumerate(digits)) % 10 == 0
 
 
-def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of each entity, in order and without overlaps."""
-    found = [(m.start(), m.end(), m.lastgroup) for m in FINDER.finditer(text)]
-    # A value without letters or digits, such as a row of asterisks, is masked already.
-    return [(start, end, kind) for start, end, kind in found if any(map(str.isalnum, text[start:end]))]
+@functools.cache
+def _finder(kinds: frozenset[str]) -> re.Pattern[str]:
+    """A pattern for the numbers, which all soon show a digit, and for some of the other kinds."""
+    named = {kind: f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()}
+    numbers = "|".join(named[kind] for kind in PATTERNS if kind not in SIGNS)
+    before, after = ([named[x] for x in some if x in kinds] for some in (("email", "secret"), ("name",)))
+    return re.compile("|".join([*before, rf"(?=\+?[ .-]?\(?\d)(?:{numbers})", *after]))
+
+
+def _matches(text: str) -> Iterator[re.Match[str]]:
+    """Matches of all patterns; those that can't match in this text aren't tried."""
+    folded = text.casefold()
+    return _finder(frozenset(x for x in SIGNS if any(sign in (folded if x == "secret" else text) for sign in SIGNS[x]))).finditer(text)
+
+
+def find_entities(text: str) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and value of each entity, in order and without overlaps.
+
+    Each word of a name is an entity: ``given-f`` or ``given-m``, or ``family``. A
+    title tells that a name follows; its words are then found in the whole text.
+    """
+    found, names = [], {}
+    for match in _matches(text):
+        if match.lastgroup == "name":
+            title = match.group().partition(" ")[0]
+            words = list(WORD.finditer(text, match.start() + len(title), match.end()))
+            given = "given-f" if title.rstrip(".").lower() in FEMALE_TITLES else "given-m"
+            for at, word in enumerate(words):
+                kind, value = given if at == 0 and len(words) > 1 else "family", word.group().capitalize()
+                found.append((*word.span(), kind, value))
+                if word.group()[0].isupper() and len(value) > 1:
+                    names.setdefault(value, kind)
+            continue
+        value = next((x for x in ("quoted", "bare") if match.lastgroup == "secret" and match[x]), 0)
+        start, end = match.span(value)
+        # A value without letters or digits, such as a row of asterisks, is masked already.
+        if any(map(str.isalnum, text[start:end])):
+            found.append((start, end, match.lastgroup, text[start:end]))
+    if names:
+        at, mentions = 0, []
+        for start, end, *_ in [*found, (len(text), len(text))]:
+            for word in WORD.finditer(text, at, start):
+                value = word.group().capitalize()
+                if value in names and word.group()[0].isupper():
+                    mentions.append((*word.span(), names[value], value))
+            at = end
+        found = sorted(found + mentions)
+    return found
 
 
 def _random_digits(key: bytes, message: str) -> Iterator[int]:
@@ -71,16 +125,9 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
     def pick(choices: str | list[str]) -> str:
         return choices[int.from_bytes(next(stream) for _ in range(3)) % len(choices)]
 
-    if kind == "name":
-        title, _, rest = value.partition(" ")
-        script = "cyrillic" if re.search("[Ѐ-ӿ]", rest) else "latin"
-        gender = "f" if title.rstrip(".").lower() in FEMALE_TITLES else "m"
-        parts = [pick(NAMES[script]["last"])]
-        if " " in rest or draw >= 4:
-            parts.insert(0, pick(NAMES[script][gender]))
-        parts += [pick(NAMES[script]["last"]) for _ in range(draw // 8)]
-        name = " ".join(parts)
-        return f"{title} {name.upper() if rest.isupper() else name}"
+    if kind == "family" or kind.startswith("given"):
+        names = NAMES["cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"][kind.removeprefix("given-").replace("family", "last")]
+        return "".join(pick(names) for _ in range(draw + 1)).capitalize()
     longer = max(0, draw - SAME_LENGTH_DRAWS + 1)
     if kind == "ip" and longer:
         return "fd" + ":".join(f"{next(stream):02x}{next(stream):02x}" for _ in range(8))[2:]
@@ -130,7 +177,7 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_personal_data(df: DataFrame, key: bytes, column: str = "text") -> DataFrame:
-    """Replace the personal data in a text column; adds ``n_replaced``.
+    """Replace the personal data in a text column; adds ``n_replaced``, which counts each word of a name.
 
     All rows and columns stay. Null texts stay null, with nothing replaced.
     Equal entities get equal surrogates, different ones different surrogates.
@@ -139,7 +186,7 @@ def replace_personal_data(df: DataFrame, key: bytes, column: str = "text") -> Da
     def entities(texts: list[bytes]) -> list[list]:
         rows = []
         for text in map(bytes.decode, texts):
-            rows.append([{"kind": kind, "value": text[a:b]} for a, b, kind in find_entities(text)])
+            rows.append([{"kind": kind, "value": value} for _, _, kind, value in find_entities(text)])
         return [rows]
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,14 +196,16 @@ def replace_personal_data(df: DataFrame, key: bytes, column: str = "text") -> Da
                 for raw, pairs in zip(byte_texts(batch, column), batch.column("_pairs").to_pylist(), strict=True):
                     text, known, parts, at = raw.decode(), {(x["kind"], x["value"]): x["surrogate"] for x in pairs or ()}, [], 0
                     found = find_entities(text) if known else []
-                    for start, end, kind in found:
-                        parts += [text[at:start], known[kind, text[start:end]]]
+                    for start, end, kind, value in found:
+                        fresh = known[kind, value]
+                        # Names are the only entities whose value isn't the text as it stands.
+                        parts += [text[at:start], fresh.upper() if text[start:end] == value.upper() != value else fresh]
                         at = end
                     texts.append("".join([*parts, text[at:]]))
                     counts.append(len(found))
                 valid = batch.column(column).is_valid().to_pylist()
-                fresh = {column: pa.array([x if ok else None for x, ok in zip(texts, valid, strict=True)], type=pa.string()), "n_replaced": pa.array(counts, type=pa.int64())}
-                yield pa.RecordBatch.from_arrays([fresh[c] if c in fresh else batch.column(c) for c in names], names=names)
+                made = {column: pa.array([x if ok else None for x, ok in zip(texts, valid, strict=True)], type=pa.string()), "n_replaced": pa.array(counts, type=pa.int64())}
+                yield pa.RecordBatch.from_arrays([made[c] if c in made else batch.column(c) for c in names], names=names)
 
     df = df.select(*(c for c in df.columns if c.lower() != "n_replaced"))
     names = [*df.columns, "n_replaced"]
