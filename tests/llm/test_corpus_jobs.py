@@ -164,6 +164,18 @@ def test_lexicon_and_quotation():
     assert toxicity.count_hits('he wrote "you grumbly fool" there', verdicts)[1:] == (0, 0, 1)
 
 
+def test_terms_that_clean_texts_quote_stay_in_the_lexicon(spark):
+    # Made-up texts and a made-up term of abuse.
+    abusive = [f"{prose(n, 20)} you grumblehead {prose(n + 500, 20)}" for n in range(100)]
+    quoting = [f'{prose(n, 20)} they wrote "you grumblehead" {prose(n + 500, 20)}' for n in range(1000, 1060)]
+    plain = [prose(n, 40) for n in range(2000, 2060)]
+    labels = spark.createDataFrame([(n, int(n < 100)) for n in range(220)], "doc_id bigint, toxic int")
+    docs = frame(spark, [*abusive, *quoting, *plain])
+    model = toxicity.fit_toxicity(docs, labels)
+    scores = [r.score for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()]
+    assert "grumblehead" in model.terms and min(scores[:100]) > toxicity.THRESHOLD > max(scores[100:])
+
+
 def test_surrogates_keep_form_and_stay_distinct(spark):
     texts = [f"mail a{n}.x@mail.example.com from 10.0.0.{n} and a0.x@mail.example.com" for n in range(30)] + [None, "", "none here"]
     rows = {r.doc_id: r for r in pii.replace_personal_data(frame(spark, texts), b"test key").collect()}

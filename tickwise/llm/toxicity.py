@@ -28,8 +28,9 @@ MIN_FUZZY_LENGTH = 5
 MAX_EDITS = 1
 #: How much likelier, in nats, a term's counts must be if it marks toxic texts than by chance.
 MIN_EVIDENCE = 16.0
-#: Share of toxic texts among those with a term, at least; a clean text may quote it.
-MIN_PURITY = 0.97
+#: Share of toxic texts among those with a term, at least. Clean texts that only quote
+#: it don't count, and the fitted weights allow for some that use it outright.
+MIN_PURITY = 0.8
 #: Words on either side of a hit that tell whether it is quoted.
 CONTEXT_WORDS = 6
 REPORTING_WORDS = frozenset("called quote quoted quoting said says term word wrote".split())
@@ -139,6 +140,15 @@ def is_quoted(words: list[str], at: int) -> bool:
     return opened and closed or any(word.strip(EDGES) in REPORTING_WORDS for word in before)
 
 
+def unquoted_words(words: list[str]) -> set[str]:
+    """The words that stand outside quotation at least once."""
+    near: set[int] = set()
+    for at, word in enumerate(words):
+        if QUOTE_MARKS.search(word) or word.strip(EDGES) in REPORTING_WORDS:
+            near.update(range(at - CONTEXT_WORDS, at + CONTEXT_WORDS + 1))
+    return {word for at, word in enumerate(words) if at not in near or not is_quoted(words, at)}
+
+
 def count_hits(text: str, verdicts: _Verdicts) -> tuple[int, int, int, int]:
     """Words of a text, and its terms aimed at somebody, misspelled, and quoted."""
     words = text.lower().split()
@@ -179,20 +189,29 @@ class ToxicityModel:
 
 
 def marking_terms(sample: DataFrame) -> list[str]:
-    """Words and word beginnings that mark the toxic texts of a sample (``text``, ``toxic``)."""
+    """Words and word beginnings that mark the toxic texts of a sample (``text``, ``toxic``).
+
+    A term counts wherever a toxic text has it, but in a clean one only outside quotation.
+    """
 
     def beginnings(texts: list[bytes]) -> list[list]:
+        def of(words: set[str]) -> set[str]:
+            bare = {word.strip(EDGES) for word in words}
+            return {word[:n] for word in bare for n in range(MIN_TERM_LENGTH, min(len(word), 16) + 1)}
+
         rows = []
         for text in texts:
-            words = {word.strip(EDGES) for word in text.decode().lower().split()}
-            rows.append(list({word[:n] for word in words for n in range(MIN_TERM_LENGTH, min(len(word), 16) + 1)}))
-        return [rows]
+            words = text.decode().lower().split()
+            used = of(unquoted_words(words))
+            rows.append((list(used), list(of(set(words)) - used)))
+        return list(zip(*rows, strict=True))
 
     totals = sample.agg(F.sum("toxic"), F.count("*")).first()
     if not totals[0] or totals[0] == totals[1]:
         return []
     share = totals[0] / totals[1]
-    terms = with_text_columns(sample, "text", "terms array<string>", beginnings)
+    terms = with_text_columns(sample, "text", "used array<string>, quoted array<string>", beginnings)
+    terms = terms.withColumn("terms", F.when(F.col("toxic") == 1, F.concat("used", "quoted")).otherwise(F.col("used")))
     both, toxic = F.col("texts"), F.col("toxic_texts")
     clean = both - toxic
     evidence = toxic * F.log(toxic / both / share) + F.when(clean > 0, clean * F.log(clean / both / (1 - share))).otherwise(0)
@@ -201,7 +220,7 @@ def marking_terms(sample: DataFrame) -> list[str]:
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic_texts"))
         .where((toxic > 0) & (toxic / both >= MIN_PURITY) & (evidence > MIN_EVIDENCE))
-        .orderBy(F.desc("toxic_texts"), F.desc(F.length("term")), "term")
+        .orderBy(F.desc(evidence), F.desc(F.length("term")), "term")
         .limit(20 * LEXICON_SIZE)
         .collect()
     )
