@@ -87,16 +87,15 @@ class HitWords:
         return self.n_words, int((runs[:, 1] - runs[:, 0]).sum()), sorted(self.items), spans
 
 
-#: The automaton that this Python process used last, by the id of its broadcast.
-_latest: dict[int, ahocorasick.Automaton] = {}
+#: The automaton that this Python process used last, with the windows it was made of.
+_latest: list[tuple[dict[str, list[str]], ahocorasick.Automaton]] = []
 
 
 def _automaton(shared: Broadcast) -> ahocorasick.Automaton:
-    key = id(shared.value)
-    if key not in _latest:
-        _latest.clear()
-        _latest[key] = automaton_of(shared.value)
-    return _latest[key]
+    windows = shared.value
+    if not _latest or _latest[0][0] is not windows:
+        _latest[:] = [(windows, automaton_of(windows))]
+    return _latest[0][1]
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
