@@ -29,9 +29,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = jaccard.find_near_copies(docs)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by id and text. Of rows equal in both, one stays.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = jaccard.find_near_copies(rows, "_row").groupBy("_row", "component_id").agg(F.count("*").alias("copies"))
+    groups = write_table(groups.join(rows.select("_row", "doc_id").distinct(), "_row"), "near-copy-groups")
+    firsts = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"), F.count("*").alias("members"))
+    later = groups.join(firsts.where("members > 1"), "component_id").where("_row != first._row").select("_row")
+    kept = rows.join(later, "_row", "left_anti")
+    # Only texts that stand there more than once are shuffled.
+    repeated = groups.where("copies > 1").select("_row")
+    one_of_each = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.join(repeated, "_row", "left_anti").unionAll(one_of_each).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
