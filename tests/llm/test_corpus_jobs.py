@@ -119,6 +119,12 @@ def test_repeated_lines(spark):
     assert rows == {0: (texts[0], 0), 1: ("own words of this second text", 1), 2: (None, 0), 3: ("", 1), 4: (texts[4], 0)}
 
 
+def test_removed_lines_name_the_line_that_stays(spark):
+    line = "This line stands in more than one text."
+    rows = line_dedup.remove_repeated_lines(frame(spark, [f"top\n{line}", f"{line}!\nown\n{line}", "own"])).orderBy("doc_id").collect()
+    assert [list(map(tuple, r.removed_lines)) for r in rows] == [[], [(0, 0, 1), (2, 0, 1)], []]
+
+
 def test_lines_go_only_if_near_one_that_stays(spark):
     lines = [f"Invoice {n:04d} was paid on time." for n in range(0, 3000, 7)]
     random.Random(8).shuffle(lines)

@@ -129,8 +129,9 @@ def remove_repeated_lines(
     equal or at most ``edits`` edits away, so a chain of small steps keeps a
     line wherever it has moved too far from the last one kept. Lines under
     ``min_chars`` characters always stay. Returns all columns and rows, with
-    the text that is left, ``n_lines`` before and ``n_removed``; columns of
-    these two names are replaced. Null texts stay null, with no lines. Equal
+    the text that is left, ``n_lines`` before, ``n_removed`` and
+    ``removed_lines``: the place of each, and key and place of the first line
+    that it repeats, counted from 0. Columns of these names are replaced. Null texts stay null, with no lines. Equal
     rows count as one text and keep the same lines.
     """
     rows = df.withColumn("_row", F.xxhash64(F.col(key).cast("string"), F.col(column)))
@@ -170,22 +171,24 @@ def remove_repeated_lines(
     members = members.withColumn("class", F.coalesce("keeper", "node")).select("key", "_row", "at", "class")
     # A line that stays comes before all that it covers, so it is the first of its class.
     firsts = members.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    repeats = members.join(firsts, "class").where(~place.eqNullSafe(F.col("first"))).select("_row", "at")
-    cut = repeats.groupBy("_row").agg(F.sort_array(F.collect_set("at")).alias("_cut"))
+    repeats = members.join(firsts, "class").where(~place.eqNullSafe(F.col("first")))
+    removed = F.struct(F.col("at").alias("line"), F.col("first.key").alias("kept_key"), F.col("first.at").alias("kept_line"))
+    cut = repeats.groupBy("_row").agg(F.sort_array(F.collect_set(removed)).alias("_cut"))
 
     result = rows.join(cut, "_row", "left").withColumn("_lines", F.split(column, "\n"))
     # The lines are used twice below, so Spark works them out once for each text.
-    places_left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_cut")
+    places_left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_cut.line"))
     left = F.array_join(F.transform(places_left, lambda at: F.col("_lines")[at]), "\n")
-    kept = [c for c in df.columns if c.lower() not in (column.lower(), "n_lines", "n_removed")]
+    added = ("n_lines", "n_removed", "removed_lines")
+    kept = [c for c in df.columns if c.lower() not in (column.lower(), *added)]
     result = result.select(
         *kept,
         F.when(F.col("_cut").isNull(), F.col(column)).otherwise(left).alias(column),
         F.coalesce(F.size("_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.when(F.col("_cut").isNotNull(), F.size("_cut")), F.lit(0)).cast("bigint").alias("n_removed"),
+        F.coalesce("_cut", F.array().cast(cut.schema["_cut"].dataType)).alias("removed_lines"),
     )
-    order_of = [c for c in df.columns if c.lower() not in ("n_lines", "n_removed")]
-    return result.select(*order_of, "n_lines", "n_removed")
+    return result.select(*(c for c in df.columns if c.lower() not in added), *added)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
