@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import catalog, feed
 from tickwise.operators.candles import ohlcv
-from tickwise.operators.ticks import decode_ticks, fail_on_bad_record
+from tickwise.operators.ticks import decode_ticks
 from tickwise.operators.wire import candle_records, tick_metrics
+from tickwise.plans import topic
 from tickwise.schemas import FEED_MESSAGE_SCHEMA, TICK_RECORD_SCHEMA
+from tickwise.sources.versions import published_version
 
 BASE_MS = 1767225600000  # 2026-01-01T00:00:00Z
 BASE = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -219,12 +221,28 @@ def test_catalogue_rule(spark):
     assert sorted(r.entry_pos for r in entries.where("snapshot_id = 1").collect()) == list(range(7))
 
 
-def test_strict_mode_fails_on_first_bad_record(spark):
-    good = _record(*GOLDEN_TICKS[0])
-    bad = (99, 0, 99, BASE, None, '{"timestamp": 1, "type": "upd')
-    assert fail_on_bad_record(_records(spark, [good])).count() == 1
-    with pytest.raises(Exception, match="undecodable tick record 99"):
-        fail_on_bad_record(_records(spark, [good, bad])).collect()
+def test_strict_load_publishes_all_or_nothing(spark, tmp_path):
+    good = [_record(*tick) for tick in GOLDEN_TICKS[:3]]
+    bad = [(99, 1, 7, BASE - timedelta(hours=1), None, '{"timestamp": 1, "type": "upd'), (98, 0, 99, BASE, None, "")]
+    target = str(tmp_path / "ticks")
+
+    def load(name, rows):
+        _records(spark, rows).write.parquet(f"{tmp_path}/{name}/tick_records.parquet")
+        return tuple(topic.strict_load_outcome(spark, str(tmp_path / name), target).first())
+
+    def visible():
+        return spark.read.parquet(f"{published_version(spark, target)}/ticks").count()
+
+    assert load("bad_first", good + bad) == ("failed", 0, 2, 99, "malformed_json")
+    assert published_version(spark, target) is None
+    assert load("good", good + good[:1]) == ("loaded", 3, 0, None, None)
+    assert visible() == 3
+    assert load("bad", bad + good[:1] + bad) == ("failed", 0, 2, 99, "malformed_json")
+    assert visible() == 3
+    with pytest.raises(topic.UndecodableRecord, match="tick record 99"):
+        topic.publish_tick_tables(spark, str(tmp_path / "bad"), target, on_bad_record="fail")
+    assert load("empty", []) == ("loaded", 0, 0, None, None)
+    assert visible() == 0
 
 
 def test_candle_table_rejects_missing_values(spark, tmp_path):

@@ -9,7 +9,9 @@ inputs meet the catalogue through joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, interval_join
@@ -37,9 +39,17 @@ def catalog_entries(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def is_active(quote: str = QUOTE_CURRENCY):
-    return ((F.col("quote_currency_id") == F.lit(quote)) & (F.col("status") == F.lit(ONLINE))
-            & ~F.coalesce(F.col("is_disabled"), F.lit(False)))
+def is_active(quote: str = QUOTE_CURRENCY, field: Callable[[str], Column] = F.col) -> Column:
+    """Whether a catalogue entry, whose fields ``field`` gives, is an active product."""
+    return ((field("quote_currency_id") == F.lit(quote)) & (field("status") == F.lit(ONLINE))
+            & ~F.coalesce(field("is_disabled"), F.lit(False)))
+
+
+def active_product_ids(body: str, quote: str = QUOTE_CURRENCY) -> Column:
+    """Active products of a response as an array, null if it has no products list."""
+    products = F.from_json(body, CATALOG_BODY_SCHEMA).getField("products")
+    active = F.filter(products, lambda entry: is_active(quote, entry.getField))
+    return F.array_distinct(F.array_compact(F.transform(active, lambda entry: entry.getField("product_id"))))
 
 
 def listed_snapshots(snapshots: DataFrame) -> DataFrame:

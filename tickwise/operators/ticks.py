@@ -160,18 +160,3 @@ def tick_quarantine(records: DataFrame) -> DataFrame:
     """Records that do not decode, with the first reason that applies."""
     return decode_ticks(records)[1]
 
-
-def fail_on_bad_record(records: DataFrame) -> DataFrame:
-    """Strict mode: ticks of ``records``, failing the job on the first bad record."""
-    parsed = parse_tick_values(records)
-    checked = parsed.select(
-        "*",
-        F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(F.concat(F.lit("undecodable tick record "),
-                                   F.col("record_id").cast("string"), F.lit(": "),
-                                   F.col("reason"))),
-        ).alias("_check"),
-    )
-    ticks = checked.where(F.col("_check").isNull()).select(*TOPIC_COLUMNS, "_tick.*")
-    return with_spread(with_event_time(ticks)).select(*TICK_TABLE_COLUMNS)

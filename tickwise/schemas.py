@@ -75,3 +75,10 @@ CATALOG_BODY_SCHEMA = T.StructType([
         T.StructField("is_disabled", T.BooleanType()),
     ]))),
 ])
+
+# Saved catalogue responses as they land.
+CATALOG_SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])

@@ -126,6 +126,8 @@ def start_candle_stream(records: DataFrame, paths: CandleStreamPaths,
     """Start the candle sink and the quarantine sink, each with its own
     checkpoint. Returns (candle query, quarantine query)."""
     ticks, quarantine = decode_stream(records)
+    # Only the few bad records are remembered, to set each aside once.
+    quarantine = quarantine.dropDuplicates(["record_id"])
     candles = require_present(windowed_candles(ticks, delay, window, drop_copies))
 
     def trigger(writer):
@@ -148,10 +150,12 @@ def batch_progress(query: StreamingQuery) -> list[dict]:
     batch and rows it dropped as late (summed over stateful operators).
 
     Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates``
-    batches (100 unless set); raise that before a longer run to count them all."""
+    batches (100 unless set); ``follow_progress`` logs those of a longer run."""
     out = []
     for progress in query.recentProgress:
-        ops = progress.get("stateOperators", []) if isinstance(progress, dict) else []
+        if "addBatch" not in (progress.get("durationMs") or {}):
+            continue  # the report of an idle query, not of a batch
+        ops = progress.get("stateOperators", [])
         out.append({
             "batch_id": progress.get("batchId"),
             "input_rows": progress.get("numInputRows"),

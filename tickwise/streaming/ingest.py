@@ -6,7 +6,7 @@ commits independently and a restart resumes each from its own offsets.
 
 Re-landed copies share every column, the landing time included, so they are
 removed with state keyed by msg_id. The subscription filter is a stream-static
-join with the catalogue.
+join with the catalogue, or follows a stream of catalogue snapshots.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.config import prepare_session
 from tickwise.operators import catalog, feed
 from tickwise.operators.wire import topic_records
-from tickwise.schemas import FEED_MESSAGE_SCHEMA
+from tickwise.schemas import CATALOG_SNAPSHOT_SCHEMA, FEED_MESSAGE_SCHEMA
+from tickwise.streaming.live_catalog import subscribed_ticks
 
 
 def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -70,24 +71,44 @@ class IngestPaths:
     checkpoint: str
 
 
+def _start_sinks(ticks: DataFrame, letters: DataFrame, paths: IngestPaths, available_now: bool,
+                 interval: str) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start a sink for the ticks and one for the dead letters, each with its own checkpoint."""
+    def start(rows: DataFrame, path: str, name: str) -> StreamingQuery:
+        writer = (rows.writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", f"{paths.checkpoint}/{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+        return writer.start(path)
+
+    return start(ticks, paths.ticks, "ticks"), start(letters, paths.dead_letters, "dead_letters")
+
+
 def start_ingest(messages: DataFrame, snapshots: DataFrame, paths: IngestPaths,
-                 available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the tick sink and the dead-letter sink. Returns both queries."""
-    ticks, letters = ingest_stream(messages, snapshots)
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime="10 seconds")
-
-    tick_query = trigger(
-        ticks.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{paths.checkpoint}/ticks")
-    ).start(paths.ticks)
-    letter_query = trigger(
-        letters.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{paths.checkpoint}/dead_letters")
-    ).start(paths.dead_letters)
-    return tick_query, letter_query
+                 available_now: bool = True, interval: str = "10 seconds") -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the tick sink and the dead-letter sink. Returns both queries.
+
+    The catalogue is the one at the start; ``start_live_ingest`` follows it.
+    """
+    return _start_sinks(*ingest_stream(messages, snapshots), paths, available_now, interval)
+
+
+def read_snapshot_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Catalogue responses landed as Parquet files, read as a stream."""
+    prepare_session(spark)
+    return spark.readStream.schema(CATALOG_SNAPSHOT_SCHEMA).parquet(path)
+
+
+def start_live_ingest(messages: DataFrame, snapshots: DataFrame, paths: IngestPaths,
+                      available_now: bool = False, interval: str = "10 seconds") -> tuple[StreamingQuery, StreamingQuery]:
+    """Start a long-running ingest that takes up catalogue snapshots as they land.
+
+    ``snapshots`` is a stream too. Each message is filtered by the catalogue in
+    force when it landed, as in the batch job. Dead letters don't depend on the
+    catalogue. Returns the tick query and the dead-letter query.
+    """
+    classified = feed.classify_messages(messages.dropDuplicates(["msg_id"]))
+    ticks = feed.accepted_tickers(classified).select(*feed.TICK_OUTPUT, "received_at")
+    return _start_sinks(subscribed_ticks(ticks, snapshots), feed.dead_letters(classified), paths, available_now, interval)
 
 
 def start_topic_sink(ticks: DataFrame, servers: str, checkpoint: str,
