@@ -55,3 +55,10 @@ def test_no_python_in_plans(spark, job):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                  "PythonUDF"):
         assert node not in plan
+
+
+@pytest.mark.parametrize("job", [feed.ingested_ticks, feed.hourly_counts, feed.unsubscribed_ticks])
+def test_catalogue_is_found_by_a_hash_join(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan

@@ -126,28 +126,27 @@ def with_catalog_in_force(rows: DataFrame, snapshots: DataFrame, time_col: str,
         "valid_from", "valid_to")
 
 
-def subscription_split(ticks: DataFrame, snapshots: DataFrame, time_col: str,
+def subscription_split(ticks: DataFrame, snapshots: DataFrame,
                        quote: str = QUOTE_CURRENCY) -> tuple[DataFrame, DataFrame]:
-    """Split ticks into those whose product is active in the catalogue in force
-    at ``time_col`` (kept) and the rest (dropped, including ticks with no
-    catalogue in force)."""
-    placed = with_catalog_in_force(ticks, snapshots, time_col)
+    """Split ticks into those whose product is active in the catalogue that
+    ``catalog_id`` names (kept) and the rest (dropped, including ticks with no
+    catalogue in force). ``with_catalog_in_force`` adds the column, best to
+    whole messages before they are cut into ticks."""
     pairs = bounded_broadcast(active_pairs(snapshots, quote).select(
         F.col("snapshot_id").alias("catalog_id"), "product_id"))
-    kept = placed.join(pairs, ["catalog_id", "product_id"], "left_semi")
-    dropped = placed.join(pairs, ["catalog_id", "product_id"], "left_anti")
+    kept = ticks.join(pairs, ["catalog_id", "product_id"], "left_semi")
+    dropped = ticks.join(pairs, ["catalog_id", "product_id"], "left_anti")
     return kept.drop("catalog_id"), dropped.drop("catalog_id")
 
 
-def with_subscription(rows: DataFrame, snapshots: DataFrame, time_col: str,
+def with_subscription(rows: DataFrame, snapshots: DataFrame,
                       quote: str = QUOTE_CURRENCY) -> DataFrame:
     """Add ``subscribed``: whether the row's product is active in the
-    catalogue in force at ``time_col`` (false when none is in force or the
+    catalogue that ``catalog_id`` names (false when none is in force or the
     product is null)."""
-    placed = with_catalog_in_force(rows, snapshots, time_col)
     pairs = bounded_broadcast(active_pairs(snapshots, quote).select(
         F.col("snapshot_id").alias("catalog_id"), "product_id",
         F.lit(True).alias("_active")))
-    joined = placed.join(pairs, ["catalog_id", "product_id"], "left")
+    joined = rows.join(pairs, ["catalog_id", "product_id"], "left")
     return joined.withColumn("subscribed", F.coalesce(F.col("_active"), F.lit(False))).drop(
         "_active", "catalog_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that a join may broadcast to every executor.
@@ -26,27 +26,18 @@ def interval_join(left: DataFrame, intervals: DataFrame, time_col: str,
                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join each row to the interval with ``start <= time < end``.
 
-    A null end means the interval is open; intervals must not overlap, so at
-    most one is open and each row meets at most one interval. When the
-    interval table is small it is broadcast and probed per row. Otherwise
-    closed intervals are listed under every UTC day they cover and meet the
-    rows in an equi-join on day plus a range check; the rows they leave
-    unmatched are then checked against the open interval, a single broadcast
-    row.
+    A null end means the interval is open; intervals must not overlap, so each
+    row meets at most one. Intervals are listed under every UTC day they cover,
+    up to the day on which the last one starts, and rows look under their own
+    day or, if they are later, under that last one. So the join has a key, and
+    is a hash join when the list is small enough to be broadcast.
     """
-    t = F.col(time_col)
-    start, end = F.col(start_col), F.col(end_col)
-    if intervals.limit(max_rows + 1).count() <= max_rows:
-        inside = (t >= start) & (end.isNull() | (t < end))
-        return left.join(F.broadcast(intervals), inside, "left")
-    payload = intervals.columns
-    closed = intervals.where(end.isNotNull()).withColumn(
-        "_day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
-    keyed = left.withColumn("_day", F.to_date(t))
-    matched = keyed.join(closed, (keyed["_day"] == closed["_day"]) & (t >= start) & (t < end),
-                         "left").drop("_day")
-    found = matched.where(F.col(start_col).isNotNull())
-    rest = matched.where(F.col(start_col).isNull()).drop(*payload)
-    open_interval = F.broadcast(intervals.where(end.isNull()))
-    late = rest.join(open_interval, t >= F.col(start_col), "left")
-    return found.unionByName(late)
+    t, start, end = F.col(time_col), F.col(start_col), F.col(end_col)
+    last = intervals.agg(F.max(F.to_date(start))).first()[0]
+    last_day = F.lit(last).cast("date")
+    # least() passes over nulls, so an open interval reaches the last day.
+    days = F.sequence(F.to_date(start), F.least(F.to_date(end), last_day))
+    listed = bounded_broadcast(intervals.withColumn("_day", F.explode(days)), max_rows)
+    keyed = left.withColumn("_day", F.when(t.isNotNull(), F.least(F.to_date(t), last_day)))
+    inside = (keyed["_day"] == listed["_day"]) & (t >= start) & (end.isNull() | (t < end))
+    return keyed.join(listed, inside, "left").drop("_day")

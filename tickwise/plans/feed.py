@@ -28,8 +28,9 @@ def message_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_split(classified: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tickers of accepted messages split by the catalogue in force at landing:
-    (subscribed ticks, dropped ticks)."""
-    return catalog.subscription_split(feed.accepted_tickers(classified), snapshots, "received_at")
+    (subscribed ticks, dropped ticks). The catalogue is found once per message."""
+    placed = catalog.with_catalog_in_force(classified, snapshots, "received_at")
+    return catalog.subscription_split(feed.accepted_tickers(placed), snapshots)
 
 
 def ingested_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -114,14 +115,15 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     catalogue in force subscribes to it, and a single aggregation per hour
     counts messages on their first row and delivered ticks on every row.
     """
-    classified = classified_messages(spark, root).drop("raw")
+    snapshots = read_catalog_snapshots(spark, root)
+    classified = catalog.with_catalog_in_force(classified_messages(spark, root).drop("raw"), snapshots, "received_at")
     rows = classified.select(
-        "msg_id", "received_at", "outcome", "tickers",
+        "msg_id", "received_at", "outcome", "tickers", "catalog_id",
         F.posexplode_outer(F.when(F.col("outcome") == "accepted", F.col("checked")))
         .alias("position", "_t"),
-    ).select("msg_id", "received_at", "outcome", "tickers", "position",
+    ).select("msg_id", "received_at", "outcome", "tickers", "catalog_id", "position",
              F.col("_t.product_id").alias("product_id"))
-    flagged = catalog.with_subscription(rows, read_catalog_snapshots(spark, root), "received_at")
+    flagged = catalog.with_subscription(rows, snapshots)
     first = F.coalesce(F.col("position"), F.lit(0)) == 0
     return flagged.groupBy(hour_label(F.col("received_at")).alias("hour")).agg(
         F.count_if(first).alias("messages"),

@@ -59,8 +59,8 @@ def ingest_stream(messages: DataFrame, snapshots: DataFrame) -> tuple[DataFrame,
     """
     distinct = messages.dropDuplicates(["msg_id"])
     classified = feed.classify_messages(distinct)
-    kept, _ = catalog.subscription_split(feed.accepted_tickers(classified), snapshots,
-                                         "received_at")
+    placed = catalog.with_catalog_in_force(classified, snapshots, "received_at")
+    kept, _ = catalog.subscription_split(feed.accepted_tickers(placed), snapshots)
     return kept.select(*feed.TICK_OUTPUT), feed.dead_letters(classified)
 
 
