@@ -6,6 +6,10 @@ from tests.compare import assert_same, data_dir
 from tickwise.plans import archive, catalog, feed, reports, sql, topic, warehouse
 
 CASES = {
+    "sequence_gaps": (feed.sequence_gaps, sql.SEQUENCE_GAPS_SQL),
+    "recovered_ticks": (feed.recover_dead_letters, sql.RECOVERED_TICKS_SQL),
+    "trailing_day_range": (archive.rolling_day_range, sql.TRAILING_DAY_SQL),
+    "return_correlations": (reports.correlated_returns, sql.RETURN_CORRELATIONS_SQL),
     "decoded_ticks": (topic.typed_ticks, sql.DECODED_TICKS_SQL),
     "quarantined_records": (topic.quarantined_records, sql.QUARANTINED_RECORDS_SQL),
     "written_ticks": (topic.written_ticks, sql.DECODED_TICKS_SQL),

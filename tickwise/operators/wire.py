@@ -13,15 +13,16 @@ from tickwise.schemas import CANDLE_COLUMNS, TICK_KEYS
 WINDOW_BOUND_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
 
 
-def encode_ticks(ticks: DataFrame) -> DataFrame:
+def encode_ticks(ticks: DataFrame, *beside: str) -> DataFrame:
     """Ticks as topic records: key = product_id, value = flat ten-key JSON.
+    Columns named in ``beside`` go along unchanged.
 
     ``to_json`` writes doubles in their shortest round-trip spelling, so
     parsing the value gives the tick back exactly.
     """
     value = F.to_json(F.struct(*[F.col(k) for k in TICK_KEYS]))
     return ticks.select("msg_id", "position", F.col("product_id").alias("record_key"),
-                        value.alias("value"))
+                        value.alias("value"), *beside)
 
 
 def topic_records(ticks: DataFrame) -> DataFrame:

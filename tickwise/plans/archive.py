@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwise.config import work_dir
 from tickwise.operators import archive, dashboard
 from tickwise.operators.candles import with_window_hour
+from tickwise.operators.trailing import trailing_day_range
 from tickwise.sources.candle_tables import lookup_candles, read_candle_table, write_candle_table
 from tickwise.sources.tables import read_candle_archive
 
@@ -87,3 +88,8 @@ def product_lookup(spark: SparkSession, root: str, product_id: str = LOOKUP_PROD
     else:
         table = read_candle_table(spark, table_path)
     return lookup_candles(table, product_id, start, end)
+
+
+def rolling_day_range(spark: SparkSession, root: str) -> DataFrame:
+    """Price range traded over the 24 hours up to each warehouse candle, beside the one the feed claims."""
+    return trailing_day_range(read_candle_archive(spark, root))

@@ -8,7 +8,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tickwise.config import work_dir
 from tickwise.functions.values import hour_label
-from tickwise.operators import catalog, feed
+from tickwise.operators import catalog, feed, sequences
 from tickwise.operators.candles import ohlcv
 from tickwise.operators.ticks import with_event_time, with_spread
 from tickwise.operators.wire import encode_ticks
@@ -146,3 +146,28 @@ def feed_candles(spark: SparkSession, root: str) -> DataFrame:
     order being message id and then position."""
     ticks = with_spread(with_event_time(ingested_ticks(spark, root)))
     return ohlcv(ticks, arrival=("msg_id", "position"))
+
+
+def sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of sequence numbers that never arrived readable, per feed connection."""
+    return sequences.sequence_gaps(sequences.numbered_messages(read_feed_messages(spark, root)))
+
+
+def recover_dead_letters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the dead letters ticker by ticker: valid ticks that were rejected
+    only for a bad sibling are written as topic records with the code that
+    their message was rejected with. Returns them as typed ticks.
+
+    Each ticker is checked alone, with its message's time and its event's type.
+    The catalogue in force at landing decides, as for other ticks.
+    """
+    target = out_dir or work_dir(spark, "recovered")
+    snapshots = read_catalog_snapshots(spark, root)
+    letters = classified_messages(spark, root).where("outcome = 'rejected' and error_code != 'malformed_json'")
+    letters = catalog.with_catalog_in_force(letters, snapshots, "received_at")
+    valid = feed.explode_tickers(letters).where("code is null")
+    kept, _ = catalog.subscription_split(valid, snapshots)
+    encode_ticks(kept, "error_code").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(
+        "msg_id", "position", F.from_json("value", TICK_SCHEMA).alias("t"), "error_code"
+    ).select("msg_id", "position", "t.*", "error_code")

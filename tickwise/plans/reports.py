@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import dashboard, quality
 from tickwise.operators.candles import ohlcv, with_window_hour
+from tickwise.operators.correlation import minute_returns, return_correlations
 from tickwise.operators.wire import candle_records, tick_metrics
 from tickwise.plans.topic import typed_ticks
 from tickwise.sources.tables import read_tick_records
@@ -84,3 +85,8 @@ def candle_json(spark: SparkSession, root: str, ticks: DataFrame | None = None)
 def per_tick_metrics(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
     """The legacy per-tick table rebuilt from every decoded tick."""
     return tick_metrics(_ticks(spark, root, ticks))
+
+
+def correlated_returns(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """How closely the prices of each pair of products move together from minute to minute."""
+    return return_correlations(minute_returns(ohlcv(_ticks(spark, root, ticks))))

@@ -502,3 +502,51 @@ SELECT product_id, window_start,
   first(a_close ORDER BY agree DESC, a_open ASC) FILTER (WHERE in_archive) AS close_archive,
   max(n_close) AS close_ticks
 FROM j GROUP BY product_id, window_start"""
+
+SEQUENCE_GAPS_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE},
+numbers AS (
+  SELECT conn_id, json_extract(doc, '$.sequence_num')::BIGINT AS number, min(received_at) AS received_at
+  FROM typed WHERE json_type(doc, '$.sequence_num') IN ('BIGINT', 'UBIGINT') GROUP BY ALL
+),
+steps AS (
+  SELECT *, lead(number) OVER w AS next_number, lead(received_at) OVER w AS next_received
+  FROM numbers WINDOW w AS (PARTITION BY conn_id ORDER BY number)
+)
+SELECT conn_id, number + 1 AS first_missing, next_number - 1 AS last_missing,
+  next_number - number - 1 AS missing, received_at AS last_before, next_received AS first_after
+FROM steps WHERE next_number > number + 1"""
+
+RECOVERED_TICKS_SQL = f"""WITH {CATALOG_ENTRIES_CTE}, {FEED_TICKERS_CTE}
+SELECT {', '.join('k.' + c.strip() for c in _TICK_COLUMNS.split(','))}, m.error_code
+FROM checked k JOIN classes m USING (msg_id)
+JOIN intervals i ON m.received_at >= i.valid_from AND (i.valid_to IS NULL OR m.received_at < i.valid_to)
+JOIN (SELECT DISTINCT snapshot_id, product_id FROM active) a
+  ON a.snapshot_id = i.snapshot_id AND a.product_id = k.product_id
+WHERE m.outcome = 'rejected' AND m.error_code <> 'malformed_json' AND k.code IS NULL"""
+
+TRAILING_DAY_SQL = """WITH c AS (
+  SELECT product_id, window_start AT TIME ZONE 'UTC' AS window_start, max(price_high) AS price_high,
+    min(price_low) AS price_low, max(avg_price) AS avg_price, max(high_24h) AS high_24h, min(low_24h) AS low_24h
+  FROM candle_archive GROUP BY ALL
+),
+r AS (
+  SELECT *, count(*) OVER w AS minutes, max(price_high) OVER w AS day_high, min(price_low) OVER w AS day_low
+  FROM c WINDOW w AS (PARTITION BY product_id ORDER BY window_start
+                      RANGE BETWEEN INTERVAL '86399.999999 seconds' PRECEDING AND CURRENT ROW)
+)
+SELECT product_id, window_start, minutes, day_high, day_low,
+  CASE WHEN day_high <> day_low THEN (avg_price - day_low) / (day_high - day_low) END AS day_vlty,
+  high_24h AS feed_high, low_24h AS feed_low
+FROM r"""
+
+RETURN_CORRELATIONS_SQL = f"""WITH c AS ({MINUTE_CANDLES_SQL}),
+r AS (
+  SELECT c.product_id, c.window_start, c.price_close / e.price_close - 1 AS change
+  FROM c JOIN c e ON e.product_id = c.product_id AND e.window_start = c.window_start - INTERVAL 1 MINUTE
+  WHERE e.price_close <> 0
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS minutes,
+  CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+       THEN round(corr(a.change, b.change), 6) END AS corr
+FROM r a JOIN r b ON a.window_start = b.window_start AND a.product_id < b.product_id
+GROUP BY ALL HAVING count(*) >= 2"""
