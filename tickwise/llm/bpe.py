@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Callable
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -132,10 +131,11 @@ class Encoding:
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.split = regex.compile(pattern).findall
+        self.split = split = regex.compile(pattern).findall
         self.irregular = re.compile(r" (?:\s|\Z)").search
-        self.pieces = _Remembered(lambda piece: np.array(merge_bytes(piece.encode(), ranks), dtype="<u4").tobytes())
-        self.words = _Remembered(lambda word: self.encode_pieces(" " + word))
+        self.pieces = pieces = _Remembered(lambda piece: np.array(merge_bytes(piece.encode(), ranks), dtype="<u4").tobytes())
+        # This doesn't refer to the encoding itself, so its memory is free as soon as the encoding is.
+        self.words = _Remembered(lambda word: b"".join(map(pieces.__getitem__, split(" " + word))))
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
@@ -153,9 +153,24 @@ class Encoding:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
-def load_encoding(path: str) -> Encoding:
-    return Encoding(read_ranks(path))
+class TaskEncoding:
+    """The encoding of a rank file, read when a task first needs it and gone when the task is.
+
+    Python processes outlive their tasks, so what they remembered for good would
+    take memory from later jobs.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+        self.encoding: Encoding | None = None
+
+    def __reduce__(self) -> tuple:
+        return TaskEncoding, (self.path,)
+
+    def __call__(self) -> Encoding:
+        if self.encoding is None:
+            self.encoding = Encoding(read_ranks(self.path))
+        return self.encoding
 
 
 def encode_texts(df: DataFrame, ranks_path: str, column: str = "text") -> DataFrame:
@@ -165,8 +180,10 @@ def encode_texts(df: DataFrame, ranks_path: str, column: str = "text") -> DataFr
     columns of those two names are replaced.
     """
 
+    encoding = TaskEncoding(ranks_path)
+
     def compute(texts: list[bytes]) -> list[list]:
-        encode = load_encoding(ranks_path).encode
+        encode = encoding().encode
         ids = [encode(text.decode()) for text in texts]
         return [ids, [len(x) // 4 for x in ids]]
 
@@ -176,8 +193,10 @@ def encode_texts(df: DataFrame, ranks_path: str, column: str = "text") -> DataFr
 def decode_ids(df: DataFrame, ranks_path: str, column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids of a column stand for; null counts as no ids."""
 
+    encoding = TaskEncoding(ranks_path)
+
     def compute(rows: list[bytes]) -> list[list]:
-        return [list(map(load_encoding(ranks_path).decode, rows))]
+        return [list(map(encoding().decode, rows))]
 
     return with_text_columns(df, column, "decoded binary", compute)
 
@@ -188,10 +207,11 @@ def encode_and_decode(df: DataFrame, ranks_path: str, column: str = "text") -> D
     Nulls and clashing names are treated as in ``encode_texts``.
     """
 
+    encoding = TaskEncoding(ranks_path)
+
     def compute(texts: list[bytes]) -> list[list]:
-        encoding = load_encoding(ranks_path)
-        ids = [encoding.encode(text.decode()) for text in texts]
-        return [ids, [len(x) // 4 for x in ids], list(map(encoding.decode, ids))]
+        ids = [encoding().encode(text.decode()) for text in texts]
+        return [ids, [len(x) // 4 for x in ids], list(map(encoding().decode, ids))]
 
     return with_text_columns(df, column, "token_ids binary, n_tokens bigint, decoded binary", compute)
 
