@@ -36,6 +36,8 @@ NO_ID = -(2**63)
 RUNS = "key bigint, place bigint, passages bigint, gram bigint, content bigint"
 PASSAGES = "key bigint, place bigint, gram bigint, content bigint"
 _SUM_BITS = 32
+#: Tasks that the passages of one gram are dealt to, at most.
+_SHARES = 8
 
 
 def _refine(buckets: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -178,7 +180,9 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", column: str = "
     run = F.struct("place", "passages", "gram")
     open_runs = firsts.join(partial, "gram").groupBy("key").agg(F.collect_list(run).alias("runs"))
     passages = texts.join(open_runs, "key").mapInArrow(_emit_passages, PASSAGES)
-    single = Window.partitionBy("gram", "content").orderBy(*place)
+    # A gram's passages go to few tasks, where those of a run lie together and take less room.
+    passages = passages.withColumn("share", F.pmod("content", F.lit(_SHARES)).cast("byte")).repartition("gram", "share")
+    single = Window.partitionBy("gram", "share", "content").orderBy(*place)
     copies = passages.withColumn("nth", F.rank().over(single)).where("nth > 1").withColumn("passages", F.lit(1).cast("bigint"))
 
     span = F.struct("place", "passages")
