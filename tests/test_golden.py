@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tickwise.operators import catalog, feed
 from tickwise.operators.candles import ohlcv
 from tickwise.operators.ticks import decode_ticks
-from tickwise.operators.wire import candle_records, tick_metrics
+from tickwise.operators.wire import candle_records, tick_metrics, topic_records
 from tickwise.plans import topic
-from tickwise.schemas import FEED_MESSAGE_SCHEMA, TICK_RECORD_SCHEMA
+from tickwise.schemas import FEED_MESSAGE_SCHEMA, TICK_KEYS, TICK_RECORD_SCHEMA
 from tickwise.sources.versions import published_version
+from tickwise.streaming.candles import landed_records
+from tickwise.streaming.ingest import landed_messages
 
 BASE_MS = 1767225600000  # 2026-01-01T00:00:00Z
 BASE = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -266,3 +268,19 @@ def test_catalogue_files(spark, tmp_path):
     assert snapshots.count() == 2
     counts = sorted((r.active, r.listed) for r in catalog.active_counts(snapshots).collect())
     assert counts == [(0, 0), (1, 2)]
+
+
+def test_broker_rows_round_trip_through_the_topic_shape(spark):
+    ticks, _ = decode_ticks(_records(spark, [_record(*tick) for tick in GOLDEN_TICKS]))
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    sent = [(row.key, row.value, "ticks", 3, at, BASE, 0) for at, row in enumerate(topic_records(ticks).collect())]
+    received = spark.createDataFrame(sent + [(None, None, "ticks", 4, 0, BASE, 0)], schema)
+    records = landed_records(received)
+    assert records.schema.fieldNames() == TICK_RECORD_SCHEMA.fieldNames()
+    again, bad = decode_ticks(records)
+    assert again.select(*TICK_KEYS).exceptAll(ticks.select(*TICK_KEYS)).count() == 0 and again.count() == ticks.count()
+    assert [(row.record_id, row.reason) for row in bad.collect()] == [(4 << 40, "empty")]
+    assert {row.record_key for row in records.collect()} == {tick[1] for tick in GOLDEN_TICKS} | {None}
+    messages = landed_messages(received)
+    assert messages.schema.fieldNames() == FEED_MESSAGE_SCHEMA.fieldNames()
+    assert {row.msg_id for row in messages.collect()} == {(3 << 40) + at for at in range(len(sent))} | {4 << 40}

@@ -58,8 +58,13 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str = "ticks",
     Needs the Spark Kafka connector on the classpath.
     """
     prepare_session(spark)
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return landed_records(spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                          .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+
+
+def landed_records(raw: DataFrame) -> DataFrame:
+    """Rows of a Kafka source (``key``, ``value``, ``partition``, ``offset``,
+    ``timestamp``), streamed or not, in the landed shape of tick records."""
     return raw.select(
         # Partition and offset name a record; packed into one id.
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("record_id"),

@@ -35,14 +35,17 @@ def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | N
 
 def read_message_topic(spark: SparkSession, servers: str, topic: str,
                        starting_offsets: str = "latest") -> DataFrame:
-    """Feed messages from a Kafka-compatible topic, in the landed shape:
-    partition and offset make the message id, the broker time its landing
-    time. Needs the Spark Kafka connector on the classpath."""
+    """Feed messages from a Kafka-compatible topic. Needs the Spark Kafka
+    connector on the classpath."""
     prepare_session(spark)
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return landed_messages(spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+
+
+def landed_messages(raw: DataFrame) -> DataFrame:
+    """Rows of a Kafka source in the landed shape of feed messages: partition
+    and offset make the message id, the broker time its landing time."""
     return raw.select(
-        # Partition and offset name a message; packed into one id.
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
         F.col("partition").cast("bigint").alias("conn_id"),
         F.col("timestamp").alias("received_at"),
