@@ -4,9 +4,11 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tickwise.config import prepare_session
 from tickwise.operators.correlation import return_correlations
+from tickwise.operators.market import max_drawdown
 from tickwise.operators.sequences import sequence_gaps
 from tickwise.operators.trailing import trailing_day_range
 
@@ -65,3 +67,28 @@ def test_correlations_across_blocks(spark):
         for pair, (minutes, corr) in expected.items():
             assert found[pair][0] == minutes
             assert found[pair][1] == corr if corr is None else abs(found[pair][1] - corr) < 2e-6
+
+
+def test_deepest_fall_over_hours(spark):
+    prepare_session(spark)
+    pick = random.Random(4)
+    rows = []
+    for product in "abcdefgh":
+        price = 50.0
+        for offset in range(pick.randrange(1, 60)):
+            price = 5.0 if product == "a" else max(-1.0, price + pick.randrange(-9, 10))
+            rows.append((product, pick.randrange(5) * 3_600_000 + pick.randrange(4), START, 0, offset, price))
+    ticks = spark.createDataFrame(rows, "product_id string, timestamp bigint, broker_time timestamp, topic_partition int, partition_offset bigint, price double")
+    found = {row.product_id: row for row in max_drawdown(ticks.withColumn("event_time", F.timestamp_millis("timestamp"))).collect()}
+    for product in "abcdefgh":
+        series = [row for row in sorted(rows, key=lambda row: row[1:5]) if row[0] == product and row[5] > 0]
+        deepest = max((1 - b[5] / a[5] for at, a in enumerate(series) for b in series[at + 1 :]), default=0)
+        if not series:
+            assert product not in found
+            continue
+        row = found[product]
+        assert row.drawdown == max(deepest, 0)
+        if row.drawdown:
+            assert row.drawdown == 1 - row.trough_price / row.peak_price and row.peak_time <= row.trough_time
+        else:
+            assert row.peak_price is None and row.trough_time is None

@@ -6,6 +6,8 @@ from tests.compare import assert_same, data_dir
 from tickwise.plans import archive, catalog, feed, reports, sql, topic, warehouse
 
 CASES = {
+    "quoted_spreads": (reports.quoted_spreads, sql.QUOTED_SPREAD_SQL),
+    "market_index": (reports.market_by_minute, sql.MARKET_INDEX_SQL),
     "sequence_gaps": (feed.sequence_gaps, sql.SEQUENCE_GAPS_SQL),
     "recovered_ticks": (feed.recover_dead_letters, sql.RECOVERED_TICKS_SQL),
     "trailing_day_range": (archive.rolling_day_range, sql.TRAILING_DAY_SQL),

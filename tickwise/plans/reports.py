@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import dashboard, quality
+from tickwise.operators import dashboard, market, quality
 from tickwise.operators.candles import ohlcv, with_window_hour
 from tickwise.operators.correlation import minute_returns, return_correlations
 from tickwise.operators.wire import candle_records, tick_metrics
@@ -90,3 +90,18 @@ def per_tick_metrics(spark: SparkSession, root: str, ticks: DataFrame | None = N
 def correlated_returns(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
     """How closely the prices of each pair of products move together from minute to minute."""
     return return_correlations(minute_returns(ohlcv(_ticks(spark, root, ticks))))
+
+
+def deepest_falls(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per product: the deepest fall from a price to any later one."""
+    return market.max_drawdown(_ticks(spark, root, ticks))
+
+
+def quoted_spreads(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per product and hour: the bid-ask spread weighted by how long each quote stood."""
+    return market.quoted_spread_by_hour(_ticks(spark, root, ticks))
+
+
+def market_by_minute(spark: SparkSession, root: str, ticks: DataFrame | None = None) -> DataFrame:
+    """Per minute: an equal-weighted price index over all products, and how many rose or fell."""
+    return market.market_index(ohlcv(_ticks(spark, root, ticks)))

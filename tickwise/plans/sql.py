@@ -550,3 +550,39 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS minutes
        THEN round(corr(a.change, b.change), 6) END AS corr
 FROM r a JOIN r b ON a.window_start = b.window_start AND a.product_id < b.product_id
 GROUP BY ALL HAVING count(*) >= 2"""
+
+QUOTED_SPREAD_SQL = f"""WITH {DECODED_RECORDS_CTE},
+q AS (
+  SELECT DISTINCT ON (product_id, timestamp) product_id, timestamp, best_ask - best_bid AS spread,
+    10000 * (best_ask - best_bid) / ((best_ask + best_bid) / 2) AS bps
+  FROM ticks WHERE best_bid > 0 AND best_ask > 0
+  ORDER BY product_id, timestamp, broker_time DESC, topic_partition DESC, partition_offset DESC
+),
+s AS (SELECT *, lead(timestamp) OVER (PARTITION BY product_id ORDER BY timestamp) AS until_ms FROM q),
+parts AS (
+  SELECT product_id, h.hour, spread, bps,
+    least(until_ms, (h.hour + 1) * 3600000) - greatest(timestamp, h.hour * 3600000) AS ms
+  FROM s, LATERAL (SELECT unnest(range(timestamp // 3600000, until_ms // 3600000 + 1)) AS hour) h
+  WHERE until_ms IS NOT NULL
+)
+SELECT product_id, strftime(make_timestamp(hour * 3600000000), '%Y-%m-%d-%H') AS window_hour,
+  sum(ms)::BIGINT AS quoted_ms, sum(ms * spread) / sum(ms) AS avg_spread, sum(ms * bps) / sum(ms) AS avg_spread_bps
+FROM parts WHERE (product_id, hour) IN (SELECT product_id, timestamp // 3600000 FROM q)
+GROUP BY product_id, hour HAVING sum(ms) > 0"""
+
+MARKET_INDEX_SQL = f"""WITH c AS (SELECT * FROM ({MINUTE_CANDLES_SQL}) WHERE price_close > 0),
+minutes AS (SELECT *, row_number() OVER (ORDER BY window_start) AS n FROM (SELECT DISTINCT window_start FROM c)),
+filled AS (
+  SELECT m.n, m.window_start, p.product_id, c.price_close
+  FROM minutes m CROSS JOIN (SELECT DISTINCT product_id FROM c) p
+  ASOF LEFT JOIN c ON c.product_id = p.product_id AND c.window_start <= m.window_start
+),
+steps AS (SELECT *, lag(price_close) OVER (PARTITION BY product_id ORDER BY n) AS before FROM filled),
+rows_ AS (
+  SELECT window_start, count(price_close) AS products, count(*) FILTER (price_close > before) AS up,
+    count(*) FILTER (price_close < before) AS down, coalesce(avg(price_close / before), 1) AS mean
+  FROM steps GROUP BY window_start
+)
+SELECT window_start, products, up, down,
+  100 * exp(sum(ln(mean)) OVER (ORDER BY window_start)) AS index_value
+FROM rows_"""
