@@ -152,10 +152,11 @@ def remove_repeated_lines(
     )
     texts = only_keys(different.select("node", "line"), places, "node")
     texts = texts.select("node", "line", F.inline(F.array(F.struct(F.split("line", "").alias("letters")))))
+    # Single letters and pairs: a changed passage shows in both.
     two_letters = F.transform("letters", lambda letter, at: F.concat(letter, F.get("letters", at + 1)))
     place = F.struct("key", "_row", "at")
     ranks = only_keys(long_lines.select("node", "key", "_row", "at"), places, "node").groupBy("node").agg(F.min(place).alias("rank"))
-    texts = write_table(texts.withColumn("marks", parity_marks(two_letters)).drop("letters").join(ranks, "node"), "line-texts")
+    texts = write_table(texts.withColumn("marks", parity_marks(F.concat("letters", two_letters))).drop("letters").join(ranks, "node"), "line-texts")
     places = write_table(places.join(texts.select("node", "marks", "rank"), "node"), "ranked-places")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -163,8 +164,8 @@ def remove_repeated_lines(
         return within_edits(pairs.join(a, "a").join(b, "b"), "a_line", "b_line", edits).select("a", "b")
 
     def near(chars: Column, _: Column, least: Column, most: Column, apart: Column) -> Column:
-        # An edit takes away at most two pairs of adjacent letters and adds two.
-        return (least <= chars + edits) & (most >= chars - edits) & (apart <= 4 * edits)
+        # An edit takes away at most one letter and two pairs of adjacent ones, and adds as many.
+        return (least <= chars + edits) & (most >= chars - edits) & (apart <= 6 * edits)
 
     covered = covered_items(places, near, verified)
     members = long_lines.select("key", "_row", "at", "node").join(covered, "node", "left")
