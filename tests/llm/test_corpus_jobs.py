@@ -207,6 +207,10 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
         ("+49 30 12345678 161.17.88.162", ["+49 30 12345678", "161.17.88.162"]),
         ("Tel. 01 23 45 67 89", ["01 23 45 67 89"]),
         ("Smith met Mr John Smith; John left, a smith stayed", ["Smith", "John", "Smith", "John"]),
+        ("Frau von Berg ging, господин Иванов остался", ["Berg", "Иванов"]),
+        ("Die Frau ist heute gegangen. Madame la présidente, господин министр", []),
+        ("password: required, password: plum42", ["plum42"]),
+        ("order 9807915762804490 and 4845168114407320, card 4845168114407329", ["4845168114407329"]),
     ],
 )
 def test_kinds_of_personal_data(text, private):
@@ -222,6 +226,25 @@ def test_mentions_of_a_person_keep_together(spark):
     assert rows[1].text.startswith(f"Mr {family.upper()} and Ms ") and not {"John", "Smith", given} & set(rows[1].text.split())
 
 
+def test_many_people_get_names_of_two_words_at_most():
+    # Made-up people. Each draw settles those whose surrogate is free.
+    people, taken, draw = [f"Person{n}" for n in range(3000)], set(), 0
+    while people:
+        waiting = []
+        for name in people:
+            fresh = pii.surrogate(b"test key", "family", name, draw)
+            waiting += [name] if fresh in taken else []
+            taken.add(fresh)
+        people, draw = waiting, draw + 1
+    assert sum(name.count("-") > 1 for name in taken) < 600
+
+
+def test_columns_named_like_helpers_stay(spark):
+    df = frame(spark, ["mail a@b.example.com"]).selectExpr("*", "'x' as _text", "'y' as _pairs")
+    row = pii.replace_personal_data(df, b"test key").first()
+    assert (row._text, row._pairs, row.n_replaced) == ("x", "y", 1) and "a@b" not in row.text
+
+
 def test_entities_without_a_free_surrogate_of_their_form(spark):
     # Made-up passwords: one masked, the others so alike that every form of theirs is taken.
     texts = ["password=******", *(f"password=*****{x}" for x in "0123456789")]

@@ -14,6 +14,7 @@ import functools
 import hmac
 import itertools
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,17 +23,20 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.common import byte_texts, read_texts, slices, with_text_columns, write_table
 
-#: Names of fields that hold a secret. After those that are also common words, a bare value must have a digit.
+#: Names of fields that hold a secret. After those that are also common words, and after a colon, as in
+#: "password: required", a bare value must have a digit.
 KEY_NAME = r"(?i:pass(?:word|wd|phrase|code)|pwd|(?:api|access|private|secret|auth)[ _-]?key|(?P<prose>token|secret|credentials?))"
+#: Only capitalised words after a title are names.
+CAPITALISED = r"[A-ZÀ-ÖØ-ÞŁŚŠŻŽА-ЯЁ][^\W\d_]+"
 #: What is looked for, in order; where matches overlap, the earlier kind counts.
 PATTERNS = {
     "email": r"[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|" + KEY_NAME + r"[\"']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:(?P<quote>[\"'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n]){4,})(?P=quote)|(?P<bare>(?(prose)(?=\S*\d))\S{6,}))",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|" + KEY_NAME + r"[\"']?[ \t]*(?:=>|:=|=|(?P<colon>:))[ \t]*(?:(?P<quote>[\"'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n]){4,})(?P=quote)|(?P<bare>(?(prose)(?=\S*\d))(?(colon)(?=\S*\d))\S{6,}))",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]\d)",
-    "card": r"(?<!\d)(?:\d[ -]?){12,18}\d(?!\d)",
+    "card": r"(?<!\d)[2-6](?:[ -]?\d){12,18}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|(?:\+|00)[1-9](?:[ ./()-]{0,3}\d){7,14}(?![.]?\d)|0[1-9](?:[ .-]\d\d){4}(?![.]?\d)|0[1-9]\d{1,3}[ /-]\d{5,8}(?![.]?\d))",
-    "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? [^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?|(?:господин|госпожа) [^\W\d_]+",
+    "name": rf"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа)\.? (?:(?:von|van|de|der|di) )*{CAPITALISED}(?: {CAPITALISED})?",
 }
 #: One of these must stand in a text that holds the kind, for secrets in any letter case.
 SIGNS = {
@@ -40,9 +44,17 @@ SIGNS = {
     "secret": ("akia", "pass", "pwd", "key", "token", "secret", "credential"),
     "name": ("Mr", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "господин", "госпожа"),
 }
+LATIN_FAMILY_NAMES = """
+Albers Alonso Arnaud Bailey Barnes Becker Berg Bianchi Blake Bonnet Brandt Brooks Caron Carter Castro Chapman
+Cole Conti Costa Cruz Dahl Delgado Dixon Dubois Ebert Ellis Engel Esteban Fabre Ferrer Fischer Foster Franke
+Gallo Garnier Gibson Graf Greco Haas Hall Hansen Hayes Herrera Hoffmann Hunt Iglesias Jensen Keller Klein
+Kramer Lambert Larsen Leroy Lopez Lorenz Lund Marin Marsh Martel Mercier Meyer Molina Moreau Mills Navarro
+Nilsson Novak Olsen Ortega Palmer Peters Pohl Pons Reed Renard Richter Rios Roth Rossi Sanders Santos Sauer
+Serrano Silva Simon Stein Sutter Torres Vega Vidal Vogel Walsh Weber Winter Wolf York Zeller
+""".split()
 #: Given and family names by script, and titles that tell the gender.
 NAMES = {
-    "latin": {"f": ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"], "m": ["Adam", "Daniel", "Felix", "Jonas", "Leo", "Martin", "Paul", "Tomas"], "last": ["Berg", "Costa", "Dahl", "Ferrer", "Hall", "Keller", "Lund", "Marin", "Moreau", "Novak", "Roth", "Silva", "Stein", "Vidal", "Weber", "Winter"]},
+    "latin": {"f": ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"], "m": ["Adam", "Daniel", "Felix", "Jonas", "Leo", "Martin", "Paul", "Tomas"], "last": LATIN_FAMILY_NAMES},
     "cyrillic": {"f": ["Анна", "Вера", "Елена", "Мария", "Нина", "Ольга"], "m": ["Антон", "Борис", "Виктор", "Иван", "Олег", "Павел"], "last": ["Коваль", "Мороз", "Бондарь", "Ткач", "Гончар", "Мельник"]},
 }
 WORD = re.compile(r"[^\W\d_]+")
@@ -85,7 +97,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     for match in _matches(text):
         if match.lastgroup == "name":
             title = match.group().partition(" ")[0]
-            words = list(WORD.finditer(text, match.start() + len(title), match.end()))
+            words = [word for word in WORD.finditer(text, match.start() + len(title), match.end()) if word.group()[0].isupper()]
             given = "given-f" if title.rstrip(".").lower() in FEMALE_TITLES else "given-m"
             for at, word in enumerate(words):
                 kind, value = given if at == 0 and len(words) > 1 else "family", word.group().capitalize()
@@ -93,6 +105,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
                 if word.group()[0].isupper() and len(value) > 1:
                     names.setdefault(value, kind)
             continue
+        if match.lastgroup == "card" and not is_card(match.group()):
+            continue  # an order number or the like
         value = next((x for x in ("quoted", "bare") if match.lastgroup == "secret" and match[x]), 0)
         start, end = match.span(value)
         # A value without letters or digits, such as a row of asterisks, is masked already.
@@ -127,7 +141,7 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
 
     if kind == "family" or kind.startswith("given"):
         names = NAMES["cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"][kind.removeprefix("given-").replace("family", "last")]
-        return "".join(pick(names) for _ in range(draw + 1)).capitalize()
+        return "-".join(pick(names) for _ in range(draw + 1))
     longer = max(0, draw - SAME_LENGTH_DRAWS + 1)
     if kind == "ip" and longer:
         return "fd" + ":".join(f"{next(stream):02x}{next(stream):02x}" for _ in range(8))[2:]
@@ -143,7 +157,7 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
     )
     if kind != "email":
         fresh += "".join(pick("0123456789") for _ in range(longer))
-    if kind == "card" and is_card(value):
+    if kind == "card":
         last = max(at for at, x in enumerate(fresh) if x.isdigit())
         fresh = next(x for x in (fresh[:last] + str(n) + fresh[last + 1 :] for n in range(10)) if is_card(x))
     if kind == "email":
@@ -193,7 +207,7 @@ def replace_personal_data(df: DataFrame, key: bytes, column: str = "text") -> Da
         for whole in batches:
             for batch in slices(whole, column):
                 texts, counts = [], []
-                for raw, pairs in zip(byte_texts(batch, column), batch.column("_pairs").to_pylist(), strict=True):
+                for raw, pairs in zip(byte_texts(batch, column), batch.column(f"{digest}pairs").to_pylist(), strict=True):
                     text, known, parts, at = raw.decode(), {(x["kind"], x["value"]): x["surrogate"] for x in pairs or ()}, [], 0
                     found = find_entities(text) if known else []
                     for start, end, kind, value in found:
@@ -208,16 +222,21 @@ def replace_personal_data(df: DataFrame, key: bytes, column: str = "text") -> Da
                 yield pa.RecordBatch.from_arrays([made[c] if c in made else batch.column(c) for c in names], names=names)
 
     df = df.select(*(c for c in df.columns if c.lower() != "n_replaced"))
+    digest = "_text" + "_" * max(map(len, df.columns))  # longer than any column's name, so it clashes with none
     names = [*df.columns, "n_replaced"]
     found = with_text_columns(df.select(F.col(column).alias("text")), "text", "found array<struct<kind:string,value:string>>", entities)
-    found = found.where(F.size("found") > 0).select(F.xxhash64("text").alias("_text"), F.explode(F.array_distinct("found")).alias("one"))
-    found = write_table(found.select("_text", "one.*").distinct(), "entities")
+    found = found.where(F.size("found") > 0).select(F.xxhash64("text").alias(digest), F.explode(F.array_distinct("found")).alias("one"))
+    found = write_table(found.select(digest, "one.*").distinct(), "entities")
     chosen = choose_surrogates(found.select("kind", "value").distinct(), key)
-    pairs = found.join(chosen, ["kind", "value"]).groupBy("_text").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("_pairs"))
+    pairs = found.join(chosen, ["kind", "value"]).groupBy(digest).agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias(f"{digest}pairs"))
     schema = df.withColumn("n_replaced", F.lit(0).cast("bigint")).schema
-    return df.withColumn("_text", F.xxhash64(column)).join(pairs, "_text", "left").mapInArrow(replace, schema)
+    return df.withColumn(digest, F.xxhash64(column)).join(pairs, digest, "left").mapInArrow(replace, schema)
 
 
-def pseudonymous_documents(spark: SparkSession, data_dir: str, key: bytes = b"change this key for each release") -> DataFrame:
-    """The documents with surrogates in place of personal data."""
-    return replace_personal_data(read_texts(spark, data_dir, "documents", "doc_id"), key)
+def pseudonymous_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """The documents with surrogates in place of personal data.
+
+    Whoever has the key can tell which surrogate a known value gets. Without
+    one a new key is made and forgotten, so surrogates differ from run to run.
+    """
+    return replace_personal_data(read_texts(spark, data_dir, "documents", "doc_id"), key or secrets.token_bytes(32))
