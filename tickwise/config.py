@@ -36,9 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from ``spark.checkpoint.dir`` (or the folder already given to
-    the SparkContext). Only when neither is set, as in a local test session, a
-    private folder is made. Either way the SparkContext is pointed at it so
-    that ``DataFrame.checkpoint`` writes there.
+    the SparkContext). Only when neither is set in a local session, as in tests,
+    a private folder is made; on a cluster that is an error, because executors
+    couldn't read it. Either way the SparkContext is pointed at it so that
+    ``DataFrame.checkpoint`` writes there.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     try:
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and current:
         return current.rstrip("/")
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickwise-")
     if not current:
         sc.setCheckpointDir(root)
