@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.config import checkpoint_root
 from tickwise.operators import dashboard, market, quality
 from tickwise.operators.candles import ohlcv, with_window_hour
 from tickwise.operators.correlation import minute_returns, return_correlations
@@ -47,7 +48,11 @@ def late_ticks(spark: SparkSession, root: str, ticks: DataFrame | None = None) -
     """Per product: ticks a 5-second watermark would treat as late, and how far behind the
     latest was.
     """
-    return quality.late_tick_report(_ticks(spark, root, ticks))
+    if ticks is None:
+        # The report reads its ticks twice, so the few columns it needs are saved after one decoding.
+        checkpoint_root(spark)
+        ticks = typed_ticks(spark, root).select("product_id", "timestamp", *quality.ARRIVAL).checkpoint()
+    return quality.late_tick_report(ticks)
 
 
 def repeated_values(spark: SparkSession, root: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.config import checkpoint_root, work_dir
+from tickwise.functions.values import hour_label
 from tickwise.operators.archive import dedup_candles
 from tickwise.operators.candles import ohlcv, with_window_hour
+from tickwise.operators.joins import bounded_broadcast
 from tickwise.operators.warehouse import merge_candles, reconcile
 from tickwise.plans.topic import typed_ticks
 from tickwise.schemas import CANDLE_COLUMNS
@@ -48,5 +50,12 @@ def merged_candle_table(spark: SparkSession, root: str, table_path: str | None =
 
 
 def reconciled_candles(spark: SparkSession, root: str) -> DataFrame:
-    """Archive candles against candles recomputed from the topic, over the hours both cover."""
-    return reconcile(read_candle_archive(spark, root), ohlcv(typed_ticks(spark, root)))
+    """Archive candles against candles recomputed from the topic, over the hours both cover.
+
+    Only ticks of hours that the archive has are made into candles.
+    """
+    archive = read_candle_archive(spark, root)
+    hours = archive.select(hour_label(F.col("window_start")).alias("_hour")).distinct()
+    ticks = typed_ticks(spark, root).withColumn("_hour", hour_label(F.col("event_time")))
+    ticks = ticks.join(bounded_broadcast(hours), "_hour", "left_semi").drop("_hour")
+    return reconcile(archive, ohlcv(ticks))
