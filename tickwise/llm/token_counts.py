@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.bpe import RANKS_FILE, SPLIT_PATTERN, read_ranks
-from tickwise.llm.common import read_texts, tokenizer_file, with_text_columns
+from tickwise.llm.common import read_texts, tokenizer_file, with_text_columns, write_table
 
 #: Lengths are summed in blocks of this many, so no task holds the whole histogram.
 BLOCK = 4096
@@ -40,11 +40,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     to when each is cut there. Rows without a length are left out; an empty
     input gives an empty histogram.
     """
+    # The histogram is small and read twice; the texts behind it are encoded once.
+    counts = write_table(lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents")), "length-counts")
     counts = (
-        lengths.where("n_tokens is not null")
-        .groupBy("n_tokens")
-        .agg(F.count("*").alias("documents"))
-        .withColumn("tokens", F.col("n_tokens") * F.col("documents"))
+        counts.withColumn("tokens", F.col("n_tokens") * F.col("documents"))
         .withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     )
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
