@@ -48,7 +48,7 @@ def test_ingested_ticks(spark, scale):
 def test_dead_letters_keep_text_and_code(spark):
     root = data_dir("odd")
     raws = {m: raw for m, _, raw in _messages(spark, root)}
-    letters = feed.dead_letter_records(spark, root).collect()
+    letters = feed.written_dead_letters(spark, root).collect()
     assert len({r.msg_id for r in letters}) == len(letters)
     for r in letters:
         assert r.raw_message == raws[r.msg_id]

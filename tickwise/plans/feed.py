@@ -67,6 +67,13 @@ def dead_letter_records(spark: SparkSession, root: str) -> DataFrame:
     return feed.dead_letters(classified_messages(spark, root))
 
 
+def written_dead_letters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The dead letters as their own output, apart from the ticks: written, then read back."""
+    target = out_dir or work_dir(spark, "dead_letters")
+    dead_letter_records(spark, root).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def flattened_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Every ticker of every parsed ticker message, values cast but not validated, for
     inspecting the feed.
