@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tickwise.config import prepare_session
 from tickwise.functions.json import is_object_text, parse_strict
-from tickwise.operators.ticks import parse_tick_values
+from tickwise.operators.ticks import PLAIN_TICK, parse_tick_values
+from tickwise.schemas import TICK_KEYS
 from tickwise.streaming.replay import tick_metric_rows
 
 TICK = {"timestamp": 1772409600000, "type": "update", "product_id": "AB-USD", "price": 2.0, "volume_24h": 5.0,
@@ -45,3 +46,23 @@ def test_replay_keeps_records_that_arrive_out_of_order(spark, tmp_path):
              .trigger(availableNow=True).start(str(tmp_path / "out")))
     query.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == 40
+
+
+def test_plain_ticks_decode_like_any_other_layout(spark):
+    prepare_session(spark)
+    # Ticks made up for the test; in reverse order the same members are taken apart one by one.
+    numbers = ["0", "-0", "-0.0", "-0.05", "-0e3", "1e5", "1.178E-05", "1e999", "01", "1.", ".5", "NaN", "null", '"1"', "[1]",
+               "9007199254740993", "0.30000000000000004", "0.12345678901234567890123456789012345678901"]
+    cases = [("price", x) for x in numbers] + [("timestamp", x) for x in ("-5", "-0", "1.0", "1e3", "9223372036854776", "null")]
+    cases += [("product_id", x) for x in ('""', '"\u00e9"', '"a\\"b"', "'x'", "5", "null", '"a\tb"')]
+    rows = []
+    for n, (key, written) in enumerate(cases):
+        values = dict.fromkeys(TICK_KEYS, "1.5") | {"timestamp": "1772409615672", "type": '"update"', "product_id": '"AB-USD"'} | {key: written}
+        members = [f'"{k}": {v}' for k, v in values.items()]
+        rows += [(n, True, f"{{{', '.join(members)}}}"), (n, False, f"{{{', '.join(members[::-1])}}}")]
+    df = spark.createDataFrame(rows, "n int, in_order boolean, value string")
+    plain = {r.n for r in df.where("in_order").where(df.value.rlike(PLAIN_TICK)).collect()}
+    assert {n for n, (_, written) in enumerate(cases) if written in ("0", "-0.05", "1e5", "1.178E-05", "-5", '""')} <= plain
+    assert not df.where("not in_order").where(df.value.rlike(PLAIN_TICK)).count()
+    found = {(r.n, r.in_order): repr((r.reason, r._tick if r.reason is None else None)) for r in parse_tick_values(df).collect()}
+    assert all(found[n, True] == found[n, False] for n in range(len(cases)))

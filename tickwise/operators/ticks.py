@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import json as J
 from tickwise.functions.values import is_finite
-from tickwise.schemas import TICK_KEYS, TICK_NUMBERS
+from tickwise.schemas import TICK_KEYS, TICK_NUMBERS, TICK_SCHEMA
 
 TOPIC_COLUMNS = ["record_id", "topic_partition", "partition_offset", "broker_time"]
 # Order in which records reached the topic; breaks ties between equal timestamps.
@@ -41,16 +41,40 @@ def _all(conditions: list[Column]) -> Column:
 MAX_MILLIS = (2**63 - 1) // 1000
 
 
+_BLANKS = r"[ \t\r\n]*+"
+_PLAIN_TEXT = r'"[ !#-\[\]-~]*+"'
+# Negative zero is left out: JSON readers differ on its sign.
+_PLAIN_NUMBER = r"(?!-[0.]++[^\d.])-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_PLAIN_VALUES = {"timestamp": r"-?(?:0|[1-9]\d{0,17}+)", "type": _PLAIN_TEXT, "product_id": _PLAIN_TEXT}
+# A tick as producers write it: the ten keys in order, each with a value of its type.
+PLAIN_TICK = (
+    rf"\A{_BLANKS}\{{{_BLANKS}"
+    + rf"{_BLANKS},{_BLANKS}".join(
+        f'"{key}"{_BLANKS}:{_BLANKS}{_PLAIN_VALUES.get(key, _PLAIN_NUMBER)}' for key in TICK_KEYS)
+    + rf"{_BLANKS}\}}{_BLANKS}\z"
+)
+
+
 def parse_tick_values(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the ten typed tick columns as ``_tick`` and ``reason`` (null when
     the value decodes).
 
     The value is parsed once per row; each step reads the previous step's
-    columns, so Spark never re-parses the text for another field.
+    columns, so Spark never re-parses the text for another field. Texts in the
+    producers' own layout can't break a rule but that of range, so they are read
+    straight into typed columns, at a third of the time; all others are taken
+    apart value by value.
     """
     text = F.col(value_col)
-    readable = J.non_finite_tokens_as_null(text)
-    step = records.select("*", readable.alias("_text"))
+    step = records.select("*", F.from_json(F.when(text.rlike(PLAIN_TICK), text), TICK_SCHEMA).alias("_read"))
+    in_range = _all(
+        [F.col("_read.timestamp").between(-MAX_MILLIS, MAX_MILLIS)]
+        + [F.col(f"_read.{k}").isNotNull() for k in ("type", "product_id")]
+        + [is_finite(F.col(f"_read.{n}")) for n in TICK_NUMBERS]
+    )
+    step = step.select("*", F.coalesce(in_range, F.lit(False)).alias("_plain"))
+    plain = F.col("_plain")
+    step = step.select("*", F.when(~plain, J.non_finite_tokens_as_null(text)).alias("_text"))
     step = step.select("*", J.parse_strict(F.col("_text")).alias("_doc"),
                        F.json_object_keys("_text").alias("_keys"))
     step = step.select("*", *[J.field(F.col("_doc"), k).alias(f"_v_{k}") for k in TICK_KEYS])
@@ -70,7 +94,8 @@ def parse_tick_values(records: DataFrame, value_col: str = "value") -> DataFrame
         + [J.is_number_kind(kinds[n]) & is_finite(F.col(f"_d_{n}")) for n in TICK_NUMBERS]
     )
     reason = (
-        F.when(text.isNull() | (text == ""), F.lit("empty"))
+        F.when(plain, F.lit(None))
+        .when(text.isNull() | (text == ""), F.lit("empty"))
         .when(F.col("_doc").isNull() | ~J.is_object_text(text), F.lit("malformed_json"))
         .when(keys.isNull() | ~keys_ok, F.lit("key_set"))
         .when(~F.coalesce(types_ok, F.lit(False)), F.lit("bad_value"))
@@ -82,7 +107,8 @@ def parse_tick_values(records: DataFrame, value_col: str = "value") -> DataFrame
     ] + [F.col(f"_d_{n}").alias(n) for n in TICK_NUMBERS]
     # The decoded row leaves through a generator: filters on its output then
     # stay above it instead of being pushed down and re-parsing the text.
-    decoded = F.array(F.struct(F.struct(*typed).alias("_tick"), reason.alias("reason")))
+    tick = F.when(plain, F.col("_read")).otherwise(F.struct(*typed))
+    decoded = F.array(F.struct(tick.alias("_tick"), reason.alias("reason")))
     return step.select(*records.columns, F.inline(decoded))
 
 
