@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import random
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from tickwise.streaming.delivery import FolderStore, InsertRefused, start_candle
 from tickwise.streaming.ingest import IngestPaths, read_message_stream, read_snapshot_stream, start_live_ingest
 from tickwise.streaming.live_catalog import OPEN, ActiveTimes
 from tickwise.streaming.progress import follow_progress, read_progress
+from tickwise.streaming.replay import start_tick_metrics
 from tickwise.streaming.seen_ids import add_ids
 
 START = dt.datetime(2026, 3, 2, 6)
@@ -184,3 +186,13 @@ def test_every_batch_is_logged_though_spark_forgets_them(spark, tmp_path):
             assert log.agg(F.sum("input_rows")).first()[0] == 12 * run
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+def test_replay_saves_only_what_a_batch_changed(spark, tmp_path):
+    prepare_session(spark)
+    for run in range(3):
+        append(spark, [(n, 0, n, START, None, tick(n)) for n in range(10 * run, 10 * run + 12)], TICK_RECORD_SCHEMA, tmp_path / "in")
+        start_tick_metrics(read_record_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
+    assert sorted(row.record_id for row in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(32))
+    saved = [path.name for path in (tmp_path / "state" / "state" / "0" / "0").iterdir()]
+    assert {f"{batch}.changelog" for batch in (1, 2, 3)} <= {re.sub("_.*(?=[.])", "", name) for name in saved}
