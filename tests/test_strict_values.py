@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwise.config import prepare_session
 from tickwise.functions.json import is_object_text, parse_strict
-from tickwise.operators.ticks import PLAIN_TICK, parse_tick_values
+from tickwise.operators.ticks import PLAIN_TICK, parse_tick_values, undecodable_records
 from tickwise.schemas import TICK_KEYS
 from tickwise.streaming.replay import tick_metric_rows
 
@@ -66,3 +66,20 @@ def test_plain_ticks_decode_like_any_other_layout(spark):
     assert not df.where("not in_order").where(df.value.rlike(PLAIN_TICK)).count()
     found = {(r.n, r.in_order): repr((r.reason, r._tick if r.reason is None else None)) for r in parse_tick_values(df).collect()}
     assert all(found[n, True] == found[n, False] for n in range(len(cases)))
+
+
+def test_no_text_in_the_plain_layout_is_set_aside(spark):
+    prepare_session(spark)
+    # Values made up for the test, at and beyond the ends of what a tick may hold.
+    cases = [("price", x) for x in ("2", "9" * 100 + "e99", "1e999", "9" * 400, "0." + "1" * 1200, "NaN")]
+    cases += [("timestamp", x) for x in ("9" * 15, "9223372036854775", "9223372036854776")]
+    rows = [(99, 0, 99, None, None)]
+    for n, (key, written) in enumerate(cases):
+        values = {k: json.dumps(TICK[k]) for k in TICK_KEYS} | {key: written}
+        rows.append((n, 0, n, None, f"{{{', '.join(f'\"{k}\": {v}' for k, v in values.items())}}}"))
+    df = spark.createDataFrame(
+        rows, "record_id long, topic_partition int, partition_offset long, broker_time timestamp, value string")
+    bad = {r.record_id: r.reason for r in parse_tick_values(df).collect() if r.reason}
+    assert {2, 3, 5, 8, 99} <= bad.keys() and not {0, 1, 6, 7} & bad.keys()
+    assert {r.record_id: r.reason for r in undecodable_records(df).collect()} == bad
+    assert not bad.keys() & {r.record_id for r in df.where(df.value.rlike(PLAIN_TICK)).collect()}

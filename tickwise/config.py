@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
@@ -36,6 +41,26 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def short_lived_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in the executors' heap.
+
+    That suits state which the watermark soon removes: it holds a batch or two
+    however long the stream runs, and each key is written and removed at a
+    fraction of what the store on disk takes. A stream that goes on from a
+    checkpoint stays with the store it began with.
+    """
+    before = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, HEAP_STATE_STORE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

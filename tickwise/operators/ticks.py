@@ -42,11 +42,13 @@ MAX_MILLIS = (2**63 - 1) // 1000
 
 
 _BLANKS = r"[ \t\r\n]*+"
-_PLAIN_TEXT = r'"[ !#-\[\]-~]*+"'
-# Negative zero is left out: JSON readers differ on its sign.
-_PLAIN_NUMBER = r"(?!-[0.]++[^\d.])-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_PLAIN_VALUES = {"timestamp": r"-?(?:0|[1-9]\d{0,17}+)", "type": _PLAIN_TEXT, "product_id": _PLAIN_TEXT}
-# A tick as producers write it: the ten keys in order, each with a value of its type.
+_PLAIN_TEXT = r'"[ !#-\[\]-~]{0,999}+"'
+# With so few digits a number stays in the range of a double. Negative zero is
+# left out: JSON readers differ on its sign.
+_PLAIN_NUMBER = r"(?!-[0.]++[^\d.])-?(?:0|[1-9]\d{0,99}+)(?:\.\d{1,99}+)?+(?:[eE][+-]?\d{1,2}+)?+"
+_PLAIN_VALUES = {"timestamp": r"-?(?:0|[1-9]\d{0,14}+)", "type": _PLAIN_TEXT, "product_id": _PLAIN_TEXT}
+# A tick as producers write it: the ten keys in order, each with a value of its
+# type and within its range. Every text of this form decodes.
 PLAIN_TICK = (
     rf"\A{_BLANKS}\{{{_BLANKS}"
     + rf"{_BLANKS},{_BLANKS}".join(
@@ -61,9 +63,9 @@ def parse_tick_values(records: DataFrame, value_col: str = "value") -> DataFrame
 
     The value is parsed once per row; each step reads the previous step's
     columns, so Spark never re-parses the text for another field. Texts in the
-    producers' own layout can't break a rule but that of range, so they are read
-    straight into typed columns, at a third of the time; all others are taken
-    apart value by value.
+    producers' own layout can't break a rule, so they are read straight into
+    typed columns, at a third of the time; all others are taken apart value by
+    value.
     """
     text = F.col(value_col)
     step = records.select("*", F.from_json(F.when(text.rlike(PLAIN_TICK), text), TICK_SCHEMA).alias("_read"))
@@ -112,6 +114,13 @@ def parse_tick_values(records: DataFrame, value_col: str = "value") -> DataFrame
     return step.select(*records.columns, F.inline(decoded))
 
 
+def undecodable_records(records: DataFrame) -> DataFrame:
+    """The records that do not decode, with the reason. Texts in the producers'
+    own layout are known to decode by their form and are not read any further."""
+    others = records.where(~F.coalesce(F.col("value").rlike(PLAIN_TICK), F.lit(False)))
+    return parse_tick_values(others).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
 def with_event_time(ticks: DataFrame) -> DataFrame:
     """Event time is the tick's own epoch-millisecond timestamp, as UTC."""
     return ticks.withColumn("event_time", F.timestamp_millis("timestamp"))

@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.config import prepare_session
+from tickwise.config import prepare_session, short_lived_state
 from tickwise.operators.candles import volatility_indicator
 from tickwise.operators.ticks import (
     ARRIVAL_ORDER,
-    QUARANTINE_COLUMNS,
     TOPIC_COLUMNS,
     parse_tick_values,
+    undecodable_records,
     with_event_time,
     with_spread,
 )
@@ -78,10 +78,8 @@ def landed_records(raw: DataFrame) -> DataFrame:
 
 def decode_stream(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ticks, quarantined records) of a record stream, without de-duplication."""
-    parsed = parse_tick_values(records)
-    ticks = parsed.where(F.col("reason").isNull()).select(*TOPIC_COLUMNS, "_tick.*")
-    quarantine = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return with_spread(with_event_time(ticks)), quarantine
+    ticks = parse_tick_values(records).where(F.col("reason").isNull()).select(*TOPIC_COLUMNS, "_tick.*")
+    return with_spread(with_event_time(ticks)), undecodable_records(records)
 
 
 def windowed_candles(ticks: DataFrame, delay: str = WATERMARK_DELAY, window: str = WINDOW,
@@ -139,10 +137,11 @@ def start_candle_stream(records: DataFrame, paths: CandleStreamPaths,
         return writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime="10 seconds")
 
-    candle_query = trigger(
-        candles.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{paths.checkpoint}/candles")
-    ).start(paths.sink)
+    with short_lived_state(records.sparkSession):
+        candle_query = trigger(
+            candles.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", f"{paths.checkpoint}/candles")
+        ).start(paths.sink)
     quarantine_query = trigger(
         quarantine.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{paths.checkpoint}/quarantine")
