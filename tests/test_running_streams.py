@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickwise.config import prepare_session
 from tickwise.schemas import CATALOG_SNAPSHOT_SCHEMA, FEED_MESSAGE_SCHEMA, TICK_RECORD_SCHEMA
 from tickwise.streaming.archive import read_topic_archive, start_topic_archive
-from tickwise.streaming.candles import read_record_stream
+from tickwise.streaming.candles import CandleStreamPaths, read_record_stream, start_candle_stream
 from tickwise.streaming.delivery import FolderStore, InsertRefused, start_candle_delivery
 from tickwise.streaming.ingest import IngestPaths, read_message_stream, read_snapshot_stream, start_live_ingest
 from tickwise.streaming.live_catalog import OPEN, ActiveTimes
@@ -196,3 +196,20 @@ def test_replay_saves_only_what_a_batch_changed(spark, tmp_path):
     assert sorted(row.record_id for row in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(32))
     saved = [path.name for path in (tmp_path / "state" / "state" / "0" / "0").iterdir()]
     assert {f"{batch}.changelog" for batch in (1, 2, 3)} <= {re.sub("_.*(?=[.])", "", name) for name in saved}
+
+
+def test_only_state_that_expires_is_kept_in_the_heap(spark, tmp_path):
+    prepare_session(spark)
+    append(spark, [(n, 0, n, START, None, tick(n)) for n in range(3)], TICK_RECORD_SCHEMA, tmp_path / "in")
+    store = FolderStore(str(tmp_path / "store"))
+    store.create()
+    records = read_record_stream(spark, str(tmp_path / "in"))
+    paths = CandleStreamPaths(*[str(tmp_path / name) for name in ("out", "bad", "state")])
+    for query in (*start_candle_stream(records, paths), start_candle_delivery(records, store, str(tmp_path / "state/delivery"))):
+        query.awaitTermination()
+
+    def in_heap(query):
+        return "HDFSBackedStateStoreProvider" in (tmp_path / "state" / query / "offsets" / "0").read_text()
+
+    assert in_heap("candles") and in_heap("delivery") and not in_heap("quarantine")
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

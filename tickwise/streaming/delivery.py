@@ -23,6 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, WriterCom
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickwise.config import short_lived_state
 from tickwise.operators.wire import candle_records
 from tickwise.schemas import CANDLE_COLUMNS, CANDLE_REQUIRED, CANDLE_SCHEMA
 from tickwise.sources.candle_tables import require_present
@@ -159,4 +160,5 @@ def start_candle_delivery(records: DataFrame, store: InsertStore, checkpoint: st
     records.sparkSession.dataSource.register(insert_sink(store, checkpoint))
     writer = inserts.writeStream.format(SINK_NAME).outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with short_lived_state(records.sparkSession):
+        return writer.start()
