@@ -85,6 +85,26 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), part[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_with_much_of_their_own_are_not_compared_pair_by_pair(spark, monkeypatch):
+    base = prose(5, 400).split()
+    texts = []
+    for n in range(40):
+        pick, words = random.Random(n), list(base)
+        for at in range(0, 400, 40):
+            words[at + pick.randint(3, 35)] = pick.choice(base)
+        texts.append(" ".join(words))
+    compared, verify = [], jaccard.verified_links
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return verify(pairs, *args)
+
+    monkeypatch.setattr(jaccard, "verified_links", counted)
+    found = jaccard.find_near_copies(frame(spark, texts), shingle_words=4, percent=85).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert sum(compared) <= len(texts)
+
+
 def test_edit_distance(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))

@@ -1,8 +1,9 @@
 """Near duplicates: a set-similarity join on word shingles by grouped prefixes.
 
-The shingles of every text are put in one global order, rare words first. Two
+The shingles of every text are put in one global order, rare ones first. Two
 sets that are similar enough must share a shingle among the first few, their
-prefixes. Texts of equal size and prefix form a group that is indexed once;
+prefixes. What a text has of its own so comes before what it shares with a
+family, and a text with too much of its own is not compared with the family. Texts of equal size and prefix form a group that is indexed once;
 pairs of groups are filtered, then their members are expanded and verified.
 
 Near copies come in large families, so pairs are made in three steps. First each
@@ -27,9 +28,9 @@ from tickwise.llm.links import PairTest, connected_components, neighbour_pairs,
 SHINGLE_WORDS = 5
 #: Least similarity of linked texts, in hundredths.
 PERCENT = 80
-#: Counters for word frequencies, as a power of two. They only decide the order
-#: of shingles, which may be any, so words that share a counter do no harm.
-COUNTER_BITS = 20
+#: Counters for shingle frequencies, as a power of two. They only decide the order
+#: of shingles, which may be any, so shingles that share a counter do no harm.
+COUNTER_BITS = 22
 _COUNTER_SLICES = 64
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -74,8 +75,8 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed
 
 
-def count_words(df: DataFrame, column: str) -> np.ndarray:
-    """How often words occur in all texts, summed in a fixed number of counters."""
+def count_shingles(df: DataFrame, column: str, size: int) -> np.ndarray:
+    """How often shingles occur in all texts, summed in a fixed number of counters."""
     width = (1 << COUNTER_BITS) // _COUNTER_SLICES
 
     def emit(counters: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -86,8 +87,9 @@ def count_words(df: DataFrame, column: str) -> np.ndarray:
         counters = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
         for whole in batches:
             for batch in slices(whole, column):
-                words = np.concatenate([np.zeros(0, np.uint64), *map(word_hashes, byte_texts(batch, column))])
-                counters += np.bincount((words >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counters))
+                found = [shingle_hashes(word_hashes(text), size) for text in byte_texts(batch, column)]
+                found = np.concatenate([np.zeros(0, np.uint64), *found])
+                counters += np.bincount((found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counters))
         yield from emit(counters)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +111,7 @@ def count_words(df: DataFrame, column: str) -> np.ndarray:
 
 def with_signatures(df: DataFrame, column: str, size: int, percent: int) -> DataFrame:
     """Add the number of shingles, digests of the set and of its size and prefix, parity marks and the prefix."""
-    frequency = df.sparkSession.sparkContext.broadcast(count_words(df, column))
+    frequency = df.sparkSession.sparkContext.broadcast(count_shingles(df, column, size))
 
     def compute(texts: list[bytes]) -> list[list]:
         rows = []
@@ -118,12 +120,10 @@ def with_signatures(df: DataFrame, column: str, size: int, percent: int) -> Data
             if not len(words):
                 rows.append((0, None, None, 0, []))
                 continue
-            seen = frequency.value[(words >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-            shingles = shingle_hashes(words, size)
-            rarest = np.lib.stride_tricks.sliding_window_view(seen, min(size, len(words))).min(axis=1)
-            shingles, first = np.unique(shingles, return_index=True)
+            shingles = np.unique(shingle_hashes(words, size))
             count = len(shingles)
-            prefix = shingles[np.lexsort((shingles, rarest[first]))][: count - -(-percent * count // 100) + 1]
+            seen = frequency.value[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+            prefix = shingles[np.lexsort((shingles, seen))][: count - -(-percent * count // 100) + 1]
             rows.append((
                 count,
                 hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
@@ -224,7 +224,7 @@ def find_near_copies(
         return write_table(verified_links(write_table(pairs, "pairs"), texts, shingle_words, percent), "links")
 
     linked = verified(star_pairs(places, can_link(percent)))
-    places = open_places(places, connected_components(linked))
+    places = open_places(places, connected_components(linked), can_link(percent))
     linked = linked.unionAll(verified(neighbour_pairs(places, can_link(percent))))
     linked = linked.unionAll(verified(open_pairs(places, connected_components(linked), can_link(percent))))
     components = connected_components(linked)

@@ -81,11 +81,18 @@ def star_pairs(places: DataFrame, test: PairTest) -> DataFrame:
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
-def open_places(places: DataFrame, components: DataFrame) -> DataFrame:
-    """The places, with their ``component``, in buckets that hold more than one component."""
+def open_places(places: DataFrame, components: DataFrame, test: PairTest) -> DataFrame:
+    """The places, with their ``component``, in buckets that hold more than one component.
+
+    Those that fail the test even for the smallest size and largest rest of their
+    bucket are left out, so that they aren't compared with each item there.
+    """
     places = places.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    present = places.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("open"))
-    return write_table(places.join(present.where("open").select("bucket"), "bucket"), "open-places")
+    present = places.groupBy("bucket").agg(
+        (F.min("component") != F.max("component")).alias("open"), F.min("size").alias("least"), F.max("rest").alias("most")
+    )
+    able = test(F.col("size"), F.col("rest"), F.col("least"), F.col("most"), F.lit(0))
+    return write_table(places.join(present.where("open"), "bucket").where(able).drop("open", "least", "most"), "open-places")
 
 
 def neighbour_pairs(places: DataFrame, test: PairTest) -> DataFrame:
@@ -103,7 +110,7 @@ def neighbour_pairs(places: DataFrame, test: PairTest) -> DataFrame:
 
 def open_pairs(places: DataFrame, components: DataFrame, test: PairTest) -> DataFrame:
     """All possible pairs that share a bucket but aren't in one component yet."""
-    places = open_places(places, components)
+    places = open_places(places, components, test)
     a, b = (
         places.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in (*_FIELDS, "component"))) for x in "ab"
     )
