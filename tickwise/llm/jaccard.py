@@ -31,7 +31,7 @@ PERCENT = 80
 #: Counters for shingle frequencies, as a power of two. They only decide the order
 #: of shingles, which may be any, so shingles that share a counter do no harm.
 COUNTER_BITS = 22
-_COUNTER_SLICES = 64
+_COUNTER_SLICES = 256
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
