@@ -158,6 +158,38 @@ def test_lines_go_only_if_near_one_that_stays(spark):
     assert len(kept) > 10 and [r.text[8:12] for r in rows if r.text] == kept
 
 
+def test_variants_of_one_line_are_not_compared_pair_by_pair(spark, monkeypatch):
+    line, compared, check = prose(12, 100), [], line_dedup.within_edits
+    places = [at for at, letter in enumerate(line) if letter == " "]
+    texts = [f"{line[:at]}{a}{b}{c}{line[at:]}" for at, (a, b, c) in zip(places, zip("XYZW" * 30, "PQRST" * 30, "KLMNOUV" * 30))]
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return check(pairs, *args)
+
+    monkeypatch.setattr(line_dedup, "within_edits", counted)
+    assert all(r.n_removed == 0 for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect())
+    assert sum(compared) <= 2 * len(texts)
+
+
+def test_similar_lines_meet_under_a_key(spark):
+    pick, base = random.Random(13), "abbabaabbbab"
+    lines = {base}
+    while len(lines) < 250:
+        line = list(base)
+        for _ in range(pick.randint(1, 5)):
+            at = pick.randint(0, len(line))
+            line[at : at + pick.randint(0, 1)] = pick.choice(["", "a", "b", "c"])
+        lines.add("".join(line))
+    texts = spark.createDataFrame(list(enumerate(sorted(lines))), "node bigint, line string")
+    pairs = texts.selectExpr("node a", "line x").crossJoin(texts.selectExpr("node b", "line y")).where("a < b and levenshtein(x, y) <= 2")
+    for first in (0, 100, sorted(lines).index(base)):
+        one, other = line_dedup.keys_by_difference(texts.selectExpr("node", f"{first}L first"), texts)
+        met = one.selectExpr("node a", "bucket").join(other.selectExpr("node b", "bucket"), "bucket")
+        met = met.selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
+        assert pairs.count() > 1000 and pairs.join(met, ["a", "b"], "left_anti").isEmpty()
+
+
 def test_contamination_spans(spark):
     item = "one two three four five six seven eight nine ten eleven"
     texts = [f"Well, {item.upper().replace(' ', '--')}!", item[4:-7], None, "tiny item", "tiny items"]

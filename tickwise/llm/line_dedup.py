@@ -43,8 +43,8 @@ def segment_entries(line: Column, chars: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*entries))
 
 
-def _without_common_start(a: Column, b: Column) -> tuple[Column, Column]:
-    """Both texts without the characters they start with in common, found by halving steps."""
+def _common_start(a: Column, b: Column) -> Column:
+    """With how many equal characters both texts start, found by halving steps."""
     steps = F.array(*[F.lit(1 << n) for n in range(30, -1, -1)])
     shortest = F.least(F.length(a), F.length(b))
 
@@ -52,7 +52,12 @@ def _without_common_start(a: Column, b: Column) -> tuple[Column, Column]:
         same = F.substring(a, common + 1, step) == F.substring(b, common + 1, step)
         return F.when((common + step <= shortest) & same, common + step).otherwise(common)
 
-    common = F.aggregate(steps, F.lit(0), longer)
+    return F.aggregate(steps, F.lit(0), longer)
+
+
+def _without_common_start(a: Column, b: Column) -> tuple[Column, Column]:
+    """Both texts without the characters they start with in common."""
+    common = _common_start(a, b)
     return F.substring(a, common + 1, F.length(a)), F.substring(b, common + 1, F.length(b))
 
 
@@ -119,6 +124,54 @@ def within_edits(pairs: DataFrame, a: str, b: str, edits: int) -> DataFrame:
     return pairs.where(near).drop("_x", "_y", "_xs", "_ys")
 
 
+def _steps_towards(x: Column, other: Column, common: Column) -> Column:
+    """The text after each edit that can make it agree with the other one where they first differ."""
+    start, letter = F.substring(x, F.lit(1), common), F.substring(other, common + 1, F.lit(1))
+    rest, after = F.substring(x, common + 1, F.length(x)), F.substring(x, common + 2, F.length(x))
+    return F.array(F.concat(start, letter, after), F.concat(start, after), F.concat(start, letter, rest))
+
+
+def keys_by_difference(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keys under which lines at most two edits apart meet, for lines with the same ``first`` line.
+
+    The place of a line is where it first and last differs from ``first``. If two
+    similar lines have different places, the one that differs further out has an
+    edit there, and one of three steps towards ``first`` undoes it. So they share a
+    place at once or after one step, or two steps in all make them equal.
+    """
+    firsts = members.select("first").distinct().join(texts.select(F.col("node").alias("first"), F.col("line").alias("_first")), "first")
+    lines = members.join(texts.select("node", F.col("line").alias("_form")), "node").join(firsts, "first")
+    # Few lines take long here, so they are dealt to all cores, however small they are.
+    lines = lines.repartition(members.sparkSession.sparkContext.defaultParallelism, "node", "first")
+
+    def placed(forms: DataFrame) -> DataFrame:
+        # A generator's output is worked out once, not again wherever it is used.
+        back = F.struct(F.reverse("_form").alias("_back"), F.reverse("_first").alias("_first_back"))
+        forms = forms.select("*", F.inline(F.array(back)))
+        start = _common_start(F.col("_form"), F.col("_first"))
+        end = _common_start(F.col("_back"), F.col("_first_back"))
+        return forms.select("*", F.inline(F.array(F.struct(start.alias("_start"), end.alias("_end")))))
+
+    def steps() -> Column:
+        from_start = _steps_towards(F.col("_form"), F.col("_first"), F.col("_start"))
+        from_end = _steps_towards(F.col("_back"), F.col("_first_back"), F.col("_end"))
+        return F.array_distinct(F.concat(from_start, F.transform(from_end, F.reverse)))
+
+    def key(kind: str, *values: Column | str) -> Column:
+        return F.xxhash64(F.lit(kind), *values)
+
+    # The line itself and what one step makes of it.
+    forms = F.posexplode(F.concat(F.array("_form"), steps())).alias("_step", "_form")
+    forms = placed(placed(lines).select(*members.columns, "_first", forms)).withColumn("_whole", F.col("_step") == 0)
+    place, form = key("place", "first", "_start", "_end"), F.col("_form")
+    one = F.when(F.col("_whole"), F.array(place, key("text", form))).otherwise(F.array(key("step", form)))
+    stepped = F.transform(steps(), lambda text: key("text", text))
+    other = F.when(F.col("_whole"), F.array(place)).otherwise(F.concat(F.array(place, key("step", form)), stepped))
+    kept = [c for c in members.columns if c != "first"]
+    keyed = write_table(forms.select(*kept, one.alias("one"), other.alias("other")), "line-keys")
+    return tuple(keyed.select(*kept, F.explode(side).alias("bucket")) for side in ("one", "other"))
+
+
 def remove_repeated_lines(
     df: DataFrame, key: str = "doc_id", column: str = "text", edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
 ) -> DataFrame:
@@ -166,7 +219,9 @@ def remove_repeated_lines(
         # An edit takes away at most two pairs of adjacent letters and adds two.
         return (least <= chars + edits) & (most >= chars - edits) & (apart <= 4 * edits)
 
-    covered = covered_items(places, near, verified)
+    # Two steps settle two edits; lines that may be further apart are compared pair by pair.
+    split = (lambda members: keys_by_difference(members, texts)) if edits <= 2 else None
+    covered = covered_items(places, near, verified, split)
     members = long_lines.select("key", "_row", "at", "node").join(covered, "node", "left")
     members = members.withColumn("class", F.coalesce("keeper", "node")).select("key", "_row", "at", "class")
     # A line that stays comes before all that it covers, so it is the first of its class.

@@ -7,6 +7,7 @@ pairs that are still in different components have to be compared then.
 
 Where an item may only go if it is itself similar to one that stays, components
 say too little: ``covered_items`` settles the items one by one, in their order.
+Crowded buckets are split there by how their items differ from the first one.
 
 Items carry ``marks``, 64 bits of which similar items differ in few. They tell
 most other pairs apart before the texts are fetched.
@@ -25,6 +26,12 @@ from tickwise.llm.common import write_table
 #: and the number of marks in which they differ. For the second one it must also hold
 #: for a smaller size with a larger rest, which stand for a component.
 PairTest = Callable[[Column, Column, Column, Column, Column], Column]
+#: Takes the items of crowded buckets, each with an item ``first`` that all of its bucket have
+#: in common. Returns them twice, without ``first`` but with keys in ``bucket``. Of two similar
+#: items with the same ``first``, one has a key in the first frame that the other has in the second.
+Splitter = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+#: All pairs are made in buckets of this many items or fewer. Splitting costs some 50 keys an item.
+CROWDED = 64
 _FIELDS = ("node", "size", "rest", "marks")
 
 
@@ -142,11 +149,36 @@ def earlier_pairs(places: DataFrame, test: PairTest) -> DataFrame:
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
-def covered_items(places: DataFrame, test: PairTest, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def split_pairs(places: DataFrame, test: PairTest, split: Splitter) -> DataFrame:
+    """``earlier_pairs``, but items of crowded buckets only meet under the keys that ``split`` gives them."""
+    places = write_table(places.select("bucket", *_FIELDS, "rank"), "uncovered-places")
+    sizes = places.groupBy("bucket").agg(F.count("*").alias("items"), F.min(F.struct("rank", "node")).alias("head"))
+    crowded = write_table(sizes.where(F.col("items") > CROWDED).select("bucket", "head"), "crowded-buckets")
+    if crowded.isEmpty():
+        return earlier_pairs(places, test)
+    # Buckets of one family mostly share a first item, or their first items share a bucket.
+    # Each item is then taken once for all of them.
+    heads = places.join(crowded, "bucket").groupBy("node").agg(F.min("head").alias("first"))
+    firsts = crowded.join(heads, F.col("head.node") == F.col("node")).select("bucket", F.col("first.node").alias("first"))
+    members = write_table(places.join(firsts, "bucket").select(*_FIELDS, "rank", "first").distinct(), "crowded-items")
+    a, b = (
+        keyed.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in (*_FIELDS, "rank"))).distinct()
+        for x, keyed in zip("ab", split(members), strict=True)
+    )
+    met = a.join(b, "bucket").where((F.col("a_node") != F.col("b_node")) & _possible(test))
+    one, other = F.struct(F.col("a_rank").alias("rank"), F.col("a_node").alias("node")), F.struct(F.col("b_rank").alias("rank"), F.col("b_node").alias("node"))
+    met = met.select(F.least(one, other)["node"].alias("a"), F.greatest(one, other)["node"].alias("b"))
+    return earlier_pairs(places.join(crowded, "bucket", "left_anti"), test).unionAll(met).distinct()
+
+
+def covered_items(
+    places: DataFrame, test: PairTest, verified: Callable[[DataFrame], DataFrame], split: Splitter | None = None
+) -> DataFrame:
     """``node`` and ``keeper`` of the items that are similar to an earlier one that stays.
 
     ``places`` has a ``rank`` besides the other columns, different for each item.
     ``verified`` keeps the similar ones of the pairs (``a``, ``b``) it is given.
+    ``split`` spares crowded buckets the comparison of all their pairs.
     Items without an earlier similar one stay and cover those similar to them; that
     is repeated with the rest, as often as the longest chain of such decisions.
     """
@@ -156,7 +188,8 @@ def covered_items(places: DataFrame, test: PairTest, verified: Callable[[DataFra
 
     # Most of a large family is similar to its first item and needs no other comparison.
     covered = fresh = cover(verified(leading_pairs(places, test)))
-    links = write_table(verified(earlier_pairs(places.join(fresh, "node", "left_anti"), test)), "links")
+    rest = places.join(fresh, "node", "left_anti")
+    links = write_table(verified(split_pairs(rest, test, split) if split else earlier_pairs(rest, test)), "links")
     while not links.isEmpty():
         fresh = cover(links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_anti"))
         covered = covered.unionAll(fresh)
