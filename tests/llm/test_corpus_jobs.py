@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from tickwise.llm import bpe, contamination, exact_dedup, jaccard, line_dedup, pii, suffix_dedup, token_counts, toxicity, warc
+from tickwise.llm import bpe, contamination, exact_dedup, jaccard, line_dedup, links, pii, suffix_dedup, token_counts, toxicity, warc
 
 SCHEMA = "doc_id bigint, text string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
@@ -168,6 +168,8 @@ def test_variants_of_one_line_are_not_compared_pair_by_pair(spark, monkeypatch):
         return check(pairs, *args)
 
     monkeypatch.setattr(line_dedup, "within_edits", counted)
+    # A hundred lines are then enough to crowd a bucket.
+    monkeypatch.setattr(links, "CROWDED", 16)
     assert all(r.n_removed == 0 for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect())
     assert sum(compared) <= 2 * len(texts)
 
